@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import distributions as dist
+from sparkfolio.operators.summary import attach_row
 
 
 def welch_columns(n1, m1, s1, n2, m2, s2, level: float = 0.95) -> dict[str, Column]:
@@ -100,15 +101,15 @@ def anova_tukey(df: DataFrame, group: str, value: str, level: float = 0.95) -> D
         F.count(y).alias("n"), F.avg(y).alias("mean"), F.var_samp(y).alias("var")
     ).cache()
     tot = g.agg(
-        F.sum("n").alias("N"), F.count("*").alias("k"),
+        F.sum("n").alias("_N"), F.count("*").alias("k"),
         (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("grand"),
     )
-    gg = g.crossJoin(F.broadcast(tot))  # tot is a single row
-    sums = gg.groupBy("N", "k").agg(
+    gg = attach_row(g, tot)
+    sums = gg.groupBy("_N", "k").agg(
         F.sum(F.col("n") * (F.col("mean") - F.col("grand")) ** 2).alias("ss_between"),
         F.sum(F.coalesce((F.col("n") - 1) * F.col("var"), F.lit(0.0))).alias("ss_within"),
     ).withColumns(
-        {"df_between": (F.col("k") - 1).cast("long"), "df_within": (F.col("N") - F.col("k")).cast("long")}
+        {"df_between": (F.col("k") - 1).cast("long"), "df_within": (F.col("_N") - F.col("k")).cast("long")}
     ).withColumn(
         "f", (F.col("ss_between") / F.col("df_between")) / (F.col("ss_within") / F.col("df_within"))
     ).withColumn(
@@ -123,9 +124,8 @@ def anova_tukey(df: DataFrame, group: str, value: str, level: float = 0.95) -> D
     )
     a = g.select(F.col(group).alias("a"), F.col("n").alias("na"), F.col("mean").alias("ma"))
     b = g.select(F.col(group).alias("b"), F.col("n").alias("nb"), F.col("mean").alias("mb"))
-    pairs = a.join(b, F.col("a") < F.col("b")).crossJoin(
-        F.broadcast(sums.select("k", "df_within", "mse"))
-    )
+    # One row per pair of groups: the group table is small (one row per level).
+    pairs = attach_row(a.join(b, F.col("a") < F.col("b")), sums.select("k", "df_within", "mse"))
     se = F.sqrt(F.col("mse") / 2 * (1 / F.col("na") + 1 / F.col("nb")))
     pairs = pairs.withColumn("diff", F.col("mb") - F.col("ma")).withColumn("_se", se).withColumn(
         "_q", dist.tukey_critical(F.lit(level), F.col("k").cast("double"), F.col("df_within").cast("double"))
@@ -186,9 +186,11 @@ def loess_points(points: DataFrame, x: str, y: str, span: float = 0.75) -> DataF
     solves its 3x3 weighted normal equations in columns (Cramer's rule).
     """
     n_tab = points.agg(F.count("*").alias("_n"))
-    p0 = points.select(F.col(x).alias("x0"), F.col(y).alias("y0"))
+    p0 = attach_row(points.select(F.col(x).alias("x0"), F.col(y).alias("y0")), n_tab)
     p1 = points.select(F.col(x).alias("x1"), F.col(y).alias("y1"))
-    pairs = p0.crossJoin(F.broadcast(n_tab)).join(p1, how="inner", on=F.lit(True))
+    # Neighbour candidates: the point table holds one row per distinct x (bounded by
+    # the measurement's range), so this pairing is over distinct x values, not rows.
+    pairs = p0.join(F.broadcast(p1), F.abs(F.col("x1").cast("double") - F.col("x0")) >= 0)
     pairs = pairs.withColumn("d", F.abs(F.col("x1").cast("double") - F.col("x0")))
     w_rank = Window.partitionBy("x0").orderBy("d")
     pairs = pairs.withColumn("_rk", F.rank().over(w_rank)).withColumn(

@@ -92,13 +92,23 @@ def iqr_fences(df: DataFrame, value: str, k: float = 1.5, by=None) -> DataFrame:
     )
 
 
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row table (a global statistic) to every row.
+
+    The one-row side is broadcast; the join is on a constant key, so it never
+    multiplies rows.
+    """
+    return (
+        df.withColumn("_one", F.lit(1))
+        .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), on="_one")
+        .drop("_one")
+    )
+
+
 def flag_outliers(df: DataFrame, value: str, k: float = 1.5, flag: str = "is_outlier") -> DataFrame:
     """Attach the global Tukey fences (a one-row table) and an outlier flag to every row."""
     fences = iqr_fences(df, value, k).select("lower_fence", "upper_fence")
-    # One-row table joined on a constant key: every row gets the fences.
-    joined = df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(fences.withColumn("_one", F.lit(1))), on="_one"
-    ).drop("_one")
+    joined = attach_row(df, fences)
     x = F.col(value)
     return joined.withColumn(flag, (x < F.col("lower_fence")) | (x > F.col("upper_fence")))
 

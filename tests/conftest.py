@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -96,7 +97,7 @@ def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, keys=None, rel=1e
                 else:
                     assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_), (c, a, b)
             else:
-                if hasattr(x, "date") and hasattr(y, "date") and type(x) is not type(y):
+                if isinstance(x, datetime.date) and isinstance(y, datetime.date) and type(x) is not type(y):
                     x, y = str(x)[:10], str(y)[:10]
                 assert x == y, (c, a, b)
 
