@@ -100,17 +100,40 @@ def exact_quantiles(
         }
     )
     # The targets table has one row per group and probability; it is joined by
-    # key (a shuffle join unless the optimiser finds it small at run time).
-    joined = base.join(targets, on=keys_int)
+    # key (adaptive execution broadcasts it when it is small at run time).
+    # Group keys may be null; nulls form one group, so the joins are null-safe.
+    t = targets.select(*[F.col(k).alias(f"_t{i}") for i, k in enumerate(keys_int)],
+                       *[c for c in targets.columns if c not in keys_int])
+    cond = None
+    for i, k in enumerate(keys_int):
+        c = base[k].eqNullSafe(t[f"_t{i}"])
+        cond = c if cond is None else cond & c
+    joined = base.join(t, cond).drop(*[f"_t{i}" for i in range(len(keys_int))])
+    # Rows below the bracket contribute only their count; rows inside it carry
+    # weight 1. A running sum over the bracket (ordered by value, the count
+    # row first) gives each inside row its exact 0-based rank.
     below = joined.groupBy(*keys_int, "p").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below")
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_w"),
+        F.first("_n").alias("_n"), F.first("_h").alias("_h"),
+        F.first("_rlo").alias("_rlo"), F.first("_rhi").alias("_rhi"),
+    ).withColumns({"_v": F.lit(None).cast("double"), "_is_row": F.lit(0)})
+    inside = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select(
+        *keys_int, "p", F.lit(1).cast("long").alias("_w"), F.lit(None).cast("long").alias("_n"),
+        F.lit(None).cast("double").alias("_h"), F.lit(None).cast("long").alias("_rlo"),
+        F.lit(None).cast("long").alias("_rhi"), "_v", F.lit(1).alias("_is_row"),
     )
-    inside = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*keys_int, "p").orderBy("_v")
+    w = Window.partitionBy(*keys_int, "p").orderBy(F.col("_is_row"), F.col("_v")).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    wall = Window.partitionBy(*keys_int, "p")
     ranked = (
-        inside.join(below, on=keys_int + ["p"])
-        .withColumn("_r", F.row_number().over(w) - 1 + F.col("_below"))
-        .where((F.col("_r") == F.col("_rlo")) | (F.col("_r") == F.col("_rhi")))
+        below.unionByName(inside)
+        .withColumns({
+            "_r": F.sum("_w").over(w) - 1,
+            "_n": F.max("_n").over(wall), "_h": F.max("_h").over(wall),
+            "_rlo": F.max("_rlo").over(wall), "_rhi": F.max("_rhi").over(wall),
+        })
+        .where((F.col("_is_row") == 1) & ((F.col("_r") == F.col("_rlo")) | (F.col("_r") == F.col("_rhi"))))
     )
     picked = ranked.groupBy(*keys_int, "p").agg(
         F.first("_n").alias("n"),

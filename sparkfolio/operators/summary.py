@@ -106,11 +106,21 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 
 def flag_outliers(df: DataFrame, value: str, k: float = 1.5, flag: str = "is_outlier") -> DataFrame:
-    """Attach the global Tukey fences (a one-row table) and an outlier flag to every row."""
-    fences = iqr_fences(df, value, k).select("lower_fence", "upper_fence")
-    joined = attach_row(df, fences)
+    """Attach the global Tukey fences and an outlier flag to every row.
+
+    The fences are two numbers; they are computed once and inlined as
+    literals, so later stages do not recompute the quantiles.
+    """
+    row = iqr_fences(df, value, k).select("lower_fence", "upper_fence").first()
+    lo, hi = (row["lower_fence"], row["upper_fence"]) if row is not None else (None, None)
     x = F.col(value)
-    return joined.withColumn(flag, (x < F.col("lower_fence")) | (x > F.col("upper_fence")))
+    return df.withColumns(
+        {
+            "lower_fence": F.lit(lo).cast("double"),
+            "upper_fence": F.lit(hi).cast("double"),
+            flag: (x < F.lit(lo)) | (x > F.lit(hi)),
+        }
+    )
 
 
 def histogram_right_closed(df: DataFrame, value: str, width: float, low: float, high: float) -> DataFrame:

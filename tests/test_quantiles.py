@@ -26,3 +26,9 @@ def test_quantile_columns_global(spark):
     df = spark.createDataFrame([(None if x is None else float(x),) for x in [5, 1, 3, 2, 4, None]], "x double")
     row = quantile_columns(df, "x", {"q1": 0.25, "med": 0.5}).collect()[0]
     assert row["n"] == 5 and row["q1"] == 2.0 and row["med"] == 3.0
+
+
+def test_exact_quantiles_null_group_is_its_own_group(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), (None, 10.0), (None, 20.0), (None, 30.0)], "g string, v double")
+    got = {r["g"]: r["value"] for r in exact_quantiles(df, "v", [0.5], by="g").collect()}
+    assert got == {"a": 2.0, None: 20.0}
