@@ -92,7 +92,7 @@ def iqr_fences(df: DataFrame, value: str, k: float = 1.5, by=None) -> DataFrame:
     )
 
 
-def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+def attach_row(df: DataFrame, one_row: DataFrame, how: str = "inner") -> DataFrame:
     """Attach the columns of a one-row table (a global statistic) to every row.
 
     The one-row side is broadcast; the join is on a constant key, so it never
@@ -100,7 +100,7 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """
     return (
         df.withColumn("_one", F.lit(1))
-        .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), on="_one")
+        .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), on="_one", how=how)
         .drop("_one")
     )
 
