@@ -7,8 +7,10 @@ of features, levels or clusters come back to the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -85,3 +87,122 @@ def best_kmeans(
 def probability_of_one(col: str = "probability"):
     """Probability of class 1 from an MLlib probability vector."""
     return vector_to_array(F.col(col))[1]
+
+
+# --- censored (Tobit) regression ---------------------------------------------------
+
+_SQRT2 = 2.0 ** 0.5
+_LN_SQRT_2PI = 0.5 * math.log(2 * math.pi)
+
+
+def with_log_upper_tail(df: DataFrame, r: str, out: str) -> DataFrame:
+    """Add ``ln(1 - Phi(r))`` as a column, computed in staged projections.
+
+    Uses a Chebyshev fit of erfc (relative error below 1.2e-7) evaluated in
+    log form, so far tails do not underflow. Each stage is its own projection,
+    which keeps the generated code small (shared terms are not re-expanded).
+    """
+    staged = df.withColumn("_z", F.abs(F.col(r)) / _SQRT2).withColumn("_t", 1.0 / (1.0 + 0.5 * F.col("_z")))
+    t = F.col("_t")
+    coeffs = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806, 0.27886807, -1.13520398, 1.48851587,
+              -0.82215223, 0.17087277]
+    poly = F.lit(coeffs[-1])
+    for c in reversed(coeffs[:-1]):
+        poly = F.lit(c) + t * poly
+    staged = staged.withColumn("_lhe", F.log(F.lit(0.5)) + F.log(t) - F.col("_z") * F.col("_z") + poly)
+    staged = staged.withColumn(
+        out, F.when(F.col(r) >= 0, F.col("_lhe")).otherwise(F.log1p(-F.exp(F.col("_lhe"))))
+    )
+    return staged.drop("_z", "_t", "_lhe")
+
+
+def tobit_right_censored(
+    df: DataFrame, y: str, censored: str, xs: Sequence[str], max_iter: int = 50, tol: float = 1e-10
+) -> DataFrame:
+    """Maximum-likelihood Gaussian regression with right-censored outcomes.
+
+    Parameters are the coefficients (with an intercept) and log sigma. Each
+    Newton step is one distributed aggregate of the gradient and Hessian over
+    the cached rows; only the (p + 2)-sized parameter vector and matrix come
+    back to the driver, so lineage does not grow between steps. Standard
+    errors come from the inverse observed information. Returns one row per
+    term plus ``log_sigma``: estimate, std_error and the log-likelihood.
+    """
+    terms = ["(Intercept)", *xs]
+    data = df.select(
+        F.col(y).cast("double").alias("_y"), F.col(censored).cast("boolean").alias("_c"),
+        F.lit(1.0).alias("(Intercept)"), *[F.col(f"`{x}`").cast("double").alias(x) for x in xs],
+    ).cache()
+    p = len(terms)
+    # Start from least squares on all rows.
+    ols = data.agg(*[F.sum(F.col(f"`{a}`") * F.col(f"`{b}`")).alias(f"xx_{i}_{j}")
+                     for i, a in enumerate(terms) for j, b in enumerate(terms)],
+                   *[F.sum(F.col(f"`{a}`") * F.col("_y")).alias(f"xy_{i}") for i, a in enumerate(terms)],
+                   F.count("*").alias("n")).first()
+    xx = np.array([[ols[f"xx_{i}_{j}"] for j in range(p)] for i in range(p)])
+    xy = np.array([ols[f"xy_{i}"] for i in range(p)])
+    beta = np.linalg.solve(xx, xy)
+    resid = data.select(
+        (F.col("_y") - sum(F.col(f"`{t}`") * float(b) for t, b in zip(terms, beta))).alias("r")
+    ).agg(F.stddev_samp("r")).first()[0]
+    theta = np.append(beta, np.log(resid if resid and resid > 0 else 1.0))
+
+    xcols = [F.col(f"`{t}`") for t in terms]
+
+    def step(theta):
+        b, s = theta[:-1], theta[-1]
+        sigma = float(np.exp(s))
+        xb = sum(x * float(v) for x, v in zip(xcols, b))
+        # Per-row residual terms are computed once in a projection; the
+        # aggregate then only sums simple products of those columns.
+        rows = data.select(*xcols, F.col("_c"), ((F.col("_y") - xb) / sigma).alias("_r"))
+        rows = with_log_upper_tail(rows, "_r", "_lq")
+        rows = rows.withColumn(
+            "_lam", F.when(F.col("_c"), F.exp(-0.5 * F.col("_r") ** 2 - F.lit(_LN_SQRT_2PI) - F.col("_lq")))
+        )
+        rows = rows.select(
+            *xcols, "_r", "_c",
+            F.when(F.col("_c"), -F.col("_lam")).otherwise(-F.col("_r")).alias("_g"),
+            F.when(F.col("_c"), -F.col("_lam") * (F.col("_lam") - F.col("_r"))).otherwise(F.lit(-1.0)).alias("_h"),
+            F.when(F.col("_c"), F.col("_lq")).otherwise(
+                -F.lit(s) - F.lit(_LN_SQRT_2PI) - 0.5 * F.col("_r") ** 2
+            ).alias("_ll"),
+        )
+        g, h, r = F.col("_g"), F.col("_h"), F.col("_r")
+        # The -log(sigma) term of uncensored rows adds -1 to the log-sigma gradient.
+        grads = [(-g * x / sigma) for x in xcols] + [-g * r - F.when(F.col("_c"), 0.0).otherwise(1.0)]
+        dr = [(-x / sigma) for x in xcols] + [-r]
+        hess = []
+        for i in range(p + 1):
+            for j in range(i, p + 1):
+                if i < p and j < p:
+                    second = F.lit(0.0)
+                elif i < p or j < p:
+                    second = xcols[min(i, j)] / sigma
+                else:
+                    second = r
+                hess.append(F.sum(h * dr[i] * dr[j] + g * second).alias(f"h_{i}_{j}"))
+        row = rows.agg(F.sum("_ll").alias("ll"), *[F.sum(v).alias(f"g_{i}") for i, v in enumerate(grads)], *hess).first()
+        grad = np.array([row[f"g_{i}"] for i in range(p + 1)])
+        H = np.array([[row[f"h_{min(i, j)}_{max(i, j)}"] for j in range(p + 1)] for i in range(p + 1)])
+        return row["ll"], grad, H
+
+    ll, grad, H = step(theta)
+    for _ in range(max_iter):
+        delta = np.linalg.solve(H, grad)
+        scale = 1.0
+        while True:
+            cand = theta - scale * delta
+            ll_new, g_new, H_new = step(cand)
+            if ll_new >= ll - 1e-12 or scale < 1e-6:
+                break
+            scale /= 2.0
+        converged = abs(ll_new - ll) < tol * (1 + abs(ll))
+        theta, ll, grad, H = cand, ll_new, g_new, H_new
+        if converged:
+            break
+    cov = np.linalg.inv(-H)
+    se = np.sqrt(np.diag(cov))
+    rows = [(t, float(v), float(e), float(ll)) for t, v, e in zip([*terms, "log_sigma"], theta, se)]
+    data.unpersist()
+    return df.sparkSession.createDataFrame(rows, "term string, estimate double, std_error double, loglik double")

@@ -43,6 +43,7 @@ def exact_quantiles(
     by=None,
     accuracy: int = 20000,
     small_group: int = 50000,
+    out: str = "value",
 ) -> DataFrame:
     """Exact interpolated quantiles per group.
 
@@ -142,15 +143,15 @@ def exact_quantiles(
         F.max(F.when(F.col("_r") == F.col("_rlo"), F.col("_v"))).alias("_vlo"),
         F.max(F.when(F.col("_r") == F.col("_rhi"), F.col("_v"))).alias("_vhi"),
     )
-    out = picked.select(
+    result = picked.select(
         *keys_int,
         "p",
         "n",
-        (F.col("_vlo") + (F.col("_h") - F.col("_rlo")) * (F.col("_vhi") - F.col("_vlo"))).alias("value"),
+        (F.col("_vlo") + (F.col("_h") - F.col("_rlo")) * (F.col("_vhi") - F.col("_vlo"))).alias(out),
     )
     if not keys:
-        out = out.drop("_g")
-    return out
+        result = result.drop("_g")
+    return result
 
 
 def quantile_columns(
@@ -162,9 +163,9 @@ def quantile_columns(
 ) -> DataFrame:
     """Exact quantiles as columns: one row per group with ``n`` and one column per name."""
     keys = _keys(by)
-    q = exact_quantiles(df, value, list(named.values()), by=keys, **kw)
+    q = exact_quantiles(df, value, list(named.values()), by=keys, out="_qv", **kw)
     aggs = [F.max("n").alias("n")] + [
-        F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name)
+        F.max(F.when(F.col("p") == F.lit(float(p)), F.col("_qv"))).alias(name)
         for name, p in named.items()
     ]
     if keys:
