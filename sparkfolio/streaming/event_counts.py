@@ -33,6 +33,15 @@ def _job_dir(spark: SparkSession, name: str, source: str, out_dir: str | None) -
     return results, ckpt
 
 
+def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: int) -> DataFrame:
+    """A table as a file stream: a folder of Parquet files, or one Parquet file."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isfile(path):
+        # A single-file table: watch its folder, admitting only that file name.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
 def run_until_drained(
     spark: SparkSession, stream: DataFrame, keys: list[str], name: str, source: str,
     out_dir: str | None = None,
@@ -68,7 +77,7 @@ def accident_hourly_stream_counts(
 ) -> DataFrame:
     """Accidents and severe accidents per state and event hour, from the reports read as a stream."""
     source = os.path.join(base, "accidents.parquet")
-    events = spark.readStream.schema(schemas.ACCIDENTS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    events = read_table_stream(spark, source, schemas.ACCIDENTS, files_per_batch)
     # Watermarks need an instant; the local wall-clock hour stays in the key, so
     # results are in the table's own (zone-free) time whatever the session zone.
     timed = events.withColumn("_ts", F.col("Start_Time").cast("timestamp"))
@@ -87,7 +96,7 @@ def forecast_city_error_stream(
 ) -> DataFrame:
     """Mean absolute forecast error per city, state and date, from the records read as a stream."""
     source = os.path.join(base, "forecasts.parquet")
-    rows = spark.readStream.schema(schemas.FORECASTS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    rows = read_table_stream(spark, source, schemas.FORECASTS, files_per_batch)
     timed = rows.withColumn("_ts", F.col("date").cast("timestamp"))
     dedup = timed.withWatermark("_ts", late).dropDuplicatesWithinWatermark(["row_num"]).where(
         F.col("observed_temp").isNotNull() & F.col("forecast_temp").isNotNull()
