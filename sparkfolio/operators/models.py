@@ -12,7 +12,10 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Correlation
+from pyspark.ml.tuning import CrossValidator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -206,3 +209,158 @@ def tobit_right_censored(
     rows = [(t, float(v), float(e), float(ll)) for t, v, e in zip([*terms, "log_sigma"], theta, se)]
     data.unpersist()
     return df.sparkSession.createDataFrame(rows, "term string, estimate double, std_error double, loglik double")
+
+
+# --- term designs, stepwise selection and diagnostics ------------------------------
+
+
+
+class TermDesign:
+    """Model terms mapped to design columns: a numeric column, or a one-hot vector for a category.
+
+    Category levels are indexed alphabetically and the last level is dropped,
+    so each categorical term adds (levels - 1) columns.
+    """
+
+    def __init__(self, numeric: Sequence[str], categorical: Sequence[str]):
+        self.numeric = list(numeric)
+        self.categorical = list(categorical)
+        self.terms = self.numeric + self.categorical
+        self.stages = None
+
+    def fit(self, df: DataFrame) -> "TermDesign":
+        idx = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc")
+               .fit(df) for c in self.categorical]
+        indexed = df
+        for m in idx:
+            indexed = m.transform(indexed)
+        ohe = OneHotEncoder(inputCols=[f"{c}__idx" for c in self.categorical],
+                            outputCols=[f"{c}__vec" for c in self.categorical], dropLast=True,
+                            handleInvalid="keep").fit(indexed) if self.categorical else None
+        self.stages = (idx, ohe)
+        self.levels = {c: m.labels for c, m in zip(self.categorical, idx)}
+        return self
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        idx, ohe = self.stages
+        out = df
+        for m in idx:
+            out = m.transform(out)
+        return ohe.transform(out) if ohe is not None else out
+
+    def column(self, term: str) -> str:
+        return f"{term}__vec" if term in self.categorical else term
+
+    def width(self, term: str) -> int:
+        # dropLast with handleInvalid=keep: levels + 1 (invalid) - 1 columns.
+        return len(self.levels[term]) if term in self.categorical else 1
+
+    def names(self, terms: Sequence[str]) -> list[str]:
+        out = []
+        for t in terms:
+            if t in self.categorical:
+                out += [f"{t}[{lv}]" for lv in self.levels[t]]
+            else:
+                out.append(t)
+        return out
+
+    def assemble(self, df: DataFrame, terms: Sequence[str], out: str = "features") -> DataFrame:
+        return VectorAssembler(inputCols=[self.column(t) for t in terms], outputCol=out).transform(df)
+
+
+def fit_logistic_glm(df: DataFrame, design: TermDesign, terms: Sequence[str], label: str = "label", weight=None):
+    data = design.assemble(df, terms)
+    glm = GeneralizedLinearRegression(family="binomial", link="logit", labelCol=label, featuresCol="features",
+                                      maxIter=50, regParam=0.0)
+    if weight:
+        glm = glm.setWeightCol(weight)
+    return glm.fit(data)
+
+
+def stepwise_aic(df: DataFrame, design: TermDesign, terms: Sequence[str], label: str = "label",
+                 max_steps: int = 50, parallelism: int = 4) -> tuple[list[str], object]:
+    """Backward-and-forward stepwise selection of whole terms by AIC of a logistic GLM.
+
+    Every candidate fit is a distributed IRLS on the cached rows (candidates of
+    one step are submitted concurrently); only AIC values and coefficients come
+    back to the driver.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    data = df.cache()
+    current = list(terms)
+    model = fit_logistic_glm(data, design, current, label)
+    best = model.summary.aic
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for _ in range(max_steps):
+            trials = []
+            if len(current) > 1:
+                trials += [[x for x in current if x != t] for t in current]
+            trials += [current + [t] for t in terms if t not in current]
+            if not trials:
+                break
+            fits = list(pool.map(lambda tr: (fit_logistic_glm(data, design, tr, label), tr), trials))
+            moves = [(m.summary.aic, tr, m) for m, tr in fits]
+            aic, trial, m = min(moves, key=lambda x: x[0])
+            if aic + 1e-9 < best:
+                best, current, model = aic, trial, m
+            else:
+                break
+    return current, model
+
+
+def glm_coefficients(spark, model, design: TermDesign, terms: Sequence[str]) -> DataFrame:
+    """Coefficient table of a fitted GLM: term, estimate, std_error, z_value, p_value."""
+    s = model.summary
+    names = design.names(terms) + ["(Intercept)"]
+    est = list(model.coefficients.toArray()) + [model.intercept]
+    rows = [(n, float(e), float(se), float(tv), float(pv))
+            for n, e, se, tv, pv in zip(names, est, s.coefficientStandardErrors, s.tValues, s.pValues)]
+    return spark.createDataFrame(rows, "term string, estimate double, std_error double, z_value double, p_value double")
+
+
+def variance_inflation(df: DataFrame, design: TermDesign, terms: Sequence[str]) -> DataFrame:
+    """GVIF and GVIF^(1/(2 df)) per term from the design's correlation matrix.
+
+    The correlation matrix (features x features) is computed distributedly;
+    the determinants are taken on the driver, since the matrix is small.
+    """
+    data = design.assemble(df, terms)
+    corr = Correlation.corr(data, "features").first()[0].toArray()
+    corr = np.nan_to_num(corr, nan=0.0)
+    np.fill_diagonal(corr, 1.0)
+    widths = [design.width(t) for t in terms]
+    bounds = np.cumsum([0] + widths)
+    det_all = np.linalg.det(corr)
+    rows = []
+    for t, a, b in zip(terms, bounds[:-1], bounds[1:]):
+        inside = list(range(a, b))
+        rest = [i for i in range(corr.shape[0]) if i not in inside]
+        d1 = np.linalg.det(corr[np.ix_(inside, inside)])
+        d2 = np.linalg.det(corr[np.ix_(rest, rest)]) if rest else 1.0
+        gvif = float(d1 * d2 / det_all) if det_all > 0 else float("inf")
+        dfree = b - a
+        rows.append((t, gvif, int(dfree), float(gvif ** (1.0 / (2 * dfree))) if dfree > 0 else float("nan")))
+    return df.sparkSession.createDataFrame(rows, "term string, gvif double, df int, gvif_scaled double")
+
+
+def repeated_cv(estimator, grid, evaluator, df: DataFrame, key: str, folds: int = 3, repeats: int = 3,
+                seed: int = 1, parallelism: int = 4):
+    """Grid search by repeated k-fold cross-validation; returns (best params, mean metric per setting).
+
+    Fold numbers come from a hash of the row key per repeat, so folds are
+    reproducible and independent of partitioning.
+    """
+    from sparkfolio.operators.sampling import fold_id
+
+    totals = None
+    for r in range(repeats):
+        data = df.withColumn("_fold", fold_id(key, seed + r, folds))
+        cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, foldCol="_fold",
+                            parallelism=parallelism, numFolds=folds)
+        metrics = cv.fit(data).avgMetrics
+        totals = list(metrics) if totals is None else [a + b for a, b in zip(totals, metrics)]
+    means = [t / repeats for t in totals]
+    pick = max if evaluator.isLargerBetter() else min
+    best = means.index(pick(means))
+    return grid[best], means
