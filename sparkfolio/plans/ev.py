@@ -388,3 +388,28 @@ SELECT g.country, g.powertrain, g.year, c.observed,
        coalesce(c.observed, round_even(exp(g.a + g.slope * g.year), 0)) AS value, c.observed IS NULL AS filled, g.slope
 FROM g LEFT JOIN c USING (country, powertrain, year)
 """
+
+
+PATCH_KEYS = ["country", "year", "parameter", "powertrain"]
+
+
+def apply_patches(ev: DataFrame, patch: DataFrame) -> DataFrame:
+    """Overwrite or fill indicator cells from a keyed patch table.
+
+    ``patch`` has (country, year, parameter, powertrain, value, mode) with mode
+    'fill' (only where the original is null or absent) or 'overwrite'. Keys
+    absent from the indicators become new rows with a null unit. A key patched
+    twice fails the job. Matching is exact on the four keys; the join is an
+    equi-join on them (no broadcast assumed: patches may be large).
+    """
+    cnt = F.count("*").over(Window.partitionBy(*PATCH_KEYS))
+    p = patch.select(*PATCH_KEYS, F.col("value").alias("_pv"), F.col("mode").alias("_mode")).withColumn(
+        "_mode", F.when(cnt > 1, F.raise_error(F.lit("a key is patched more than once"))).otherwise(F.col("_mode"))
+    )
+    j = ev.join(p, PATCH_KEYS, "full")
+    take = (F.col("_mode") == "overwrite") | ((F.col("_mode") == "fill") & F.col("value").isNull())
+    return j.select(
+        *PATCH_KEYS, "unit",
+        F.when(take, F.col("_pv")).otherwise(F.col("value")).alias("value"),
+        F.coalesce(take, F.lit(False)).alias("patched"),
+    )
