@@ -13,9 +13,11 @@ is found in two distributed passes instead:
    it (a few ten-thousandths of the group); a window over that small slice
    ranks them, which yields the exact order statistics.
 
-Groups with at most ``small_group`` rows skip the sketch bracket and rank the
-whole group, which is exact and cheap at that size. No step holds a whole
-large group in one task or on the driver.
+A first count pass checks group sizes. When every group has at most
+``small_group`` rows, Spark's exact ``percentile`` aggregate is used directly
+(its buffer is then bounded by that size). Otherwise the bracket method runs,
+and groups with at most ``small_group`` rows rank their whole group inside it.
+No step holds a whole large group in one task or on the driver.
 """
 
 from __future__ import annotations
@@ -62,6 +64,20 @@ def exact_quantiles(
     else:
         keys_int = keys
     probs = [float(p) for p in probs]
+    # Size check: when no group exceeds small_group rows, Spark's exact
+    # percentile (same interpolation rule) holds at most that many values per
+    # group, so one aggregate suffices. Larger groups take the bracket method.
+    largest = base.groupBy(*keys_int).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= small_group:
+        agg = base.groupBy(*keys_int).agg(
+            F.count("*").alias("n"),
+            F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_q"),
+        )
+        fast = agg.select(
+            *keys_int, F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_q").alias(out))),
+            "n",
+        ).select(*keys_int, "p", "n", out)
+        return fast.drop("_g") if not keys else fast
     eps = 3.0 / accuracy
     lows = [max(0.0, p - eps) for p in probs]
     highs = [min(1.0, p + eps) for p in probs]

@@ -35,7 +35,8 @@ def sample_per_class(
     a class keeps too few (vanishingly unlikely), its threshold is widened.
     """
     u = key_uniform(key, seed)
-    drawn = df.withColumn("_u", u)
+    # The draws are read up to three times (class counts, thinned counts, final rank): keep them cached.
+    drawn = df.withColumn("_u", u).persist()
     counts = {r[label]: r["c"] for r in drawn.groupBy(label).agg(F.count("*").alias("c")).collect()}
 
     def threshold(total: int, factor: float) -> float:

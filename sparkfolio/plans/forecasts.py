@@ -106,18 +106,20 @@ def forecast_error_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 def forecast_iqr_outliers(spark: SparkSession, base: str) -> DataFrame:
     """Tukey fences on error, outliers over and under, share and mean error of the rest."""
-    fc = with_outliers(forecasts(spark, base))
+    fc = forecasts(spark, base)
+    f = iqr_fences(fc, "error").first()
+    lo, hi = F.lit(f["lower_fence"]), F.lit(f["upper_fence"])
+    out = (F.col("error") < lo) | (F.col("error") > hi)
     counts = fc.agg(
         F.count("*").alias("n"),
-        F.count_if(F.col("is_outlier") & (F.col("error") >= 0)).alias("over"),
-        F.count_if(F.col("is_outlier") & (F.col("error") < 0)).alias("under"),
-        F.avg(F.when(~F.col("is_outlier"), F.col("error"))).alias("inlier_mean_error"),
-        F.count_if(~F.col("is_outlier")).alias("_inliers"),
+        F.count_if(out & (F.col("error") >= 0)).alias("over"),
+        F.count_if(out & (F.col("error") < 0)).alias("under"),
+        F.avg(F.when(~out, F.col("error"))).alias("inlier_mean_error"),
+        F.count_if(~out).alias("_inliers"),
     )
-    fences = iqr_fences(forecasts(spark, base), "error")
-    return attach_row(fences, counts).select(
-        "q1", "q3", "iqr", "lower_fence", "upper_fence", "n", "over", "under",
-        (F.col("_inliers") / F.col("n")).alias("inlier_share"), "inlier_mean_error",
+    return counts.select(
+        *[F.lit(f[c]).cast("double").alias(c) for c in ("q1", "q3", "iqr", "lower_fence", "upper_fence")],
+        "n", "over", "under", (F.col("_inliers") / F.col("n")).alias("inlier_share"), "inlier_mean_error",
     )
 
 
