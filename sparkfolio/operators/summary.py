@@ -63,17 +63,15 @@ def boxplot_stats(df: DataFrame, value: str, by: str | Sequence[str]) -> DataFra
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
     joined = base.join(qs, on=keys)
+    # One pass over the rows: whiskers, the count beyond them (equivalently
+    # beyond the fences) and the mean.
     whisk = joined.groupBy(*keys).agg(
         F.min(F.when(F.col("_x") >= lo_f, F.col("_x"))).alias("lower_whisker"),
         F.max(F.when(F.col("_x") <= hi_f, F.col("_x"))).alias("upper_whisker"),
+        F.count_if((F.col("_x") < lo_f) | (F.col("_x") > hi_f)).alias("outliers"),
         F.avg("_x").alias("mean"),
     )
-    out = qs.join(whisk, on=keys)
-    # Count values beyond the whiskers (equivalently beyond the fences).
-    outl = joined.groupBy(*keys).agg(
-        F.count_if((F.col("_x") < lo_f) | (F.col("_x") > hi_f)).alias("outliers")
-    )
-    return out.join(outl, on=keys).select(
+    return qs.join(whisk, on=keys).select(
         *keys, "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers", "mean"
     )
 
