@@ -278,7 +278,7 @@ def fit_logistic_glm(df: DataFrame, design: TermDesign, terms: Sequence[str], la
 
 
 def stepwise_aic(df: DataFrame, design: TermDesign, terms: Sequence[str], label: str = "label",
-                 max_steps: int = 50, parallelism: int = 4) -> tuple[list[str], object]:
+                 max_steps: int = 50, parallelism: int = 8) -> tuple[list[str], object]:
     """Backward-and-forward stepwise selection of whole terms by AIC of a logistic GLM.
 
     Every candidate fit is a distributed IRLS on the cached rows (candidates of
