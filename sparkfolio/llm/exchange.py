@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 PER_OWNER = 2_000_000
 LEAST_BITS = 6
 
-PACKED = "owner int, hashes binary, steps binary, marks binary, row_keys binary, firsts binary"
+PACKED = "owner int, chunk long, hashes binary, steps binary, marks binary, row_keys binary, firsts binary"
+ANSWERS = "chunk long, places binary, row_keys binary, firsts binary"
 
 
 def owner_bits(windows: int) -> int:
@@ -26,58 +27,86 @@ def owner_bits(windows: int) -> int:
     return max(LEAST_BITS, math.ceil(math.log2(max(windows, 1) / PER_OWNER)))
 
 
-def pack(hashes: np.ndarray, places: np.ndarray, marks: np.ndarray, row_keys: np.ndarray, firsts: np.ndarray, bits: int, kind: str = "<u8") -> Iterator[pa.RecordBatch]:
-    """Rows for all owners.
+def planes(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of all values, byte by byte: planes of small values compress to nothing."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
 
-    ``places`` (increasing) count through all documents of the batch; document i has key
-    ``row_keys[i]`` and the places from ``firsts[i]``. ``marks`` says which windows may be
-    matched by others. With kind ``<u4`` only 32 bits of a hash are sent after its owner's.
+
+def from_planes(data: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(data) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return out.view("<u8").ravel()
+
+
+class Packer:
+    """Packs the windows of one task. ``width`` bytes of each hash are sent beside its owner."""
+
+    def __init__(self, bits: int, width: int = 8) -> None:
+        from pyspark import TaskContext
+
+        self.bits, self.width, self.chunk = bits, width, TaskContext.get().partitionId() << 32
+
+    def pack(self, hashes: np.ndarray, places: np.ndarray, marks: np.ndarray, row_keys: np.ndarray, firsts: np.ndarray, found: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+        """One chunk of documents: a row for each owner, and one that tells places from documents.
+
+        ``places`` (increasing) count through all documents of the chunk; document i has key
+        ``row_keys[i]`` and the places from ``firsts[i]``. ``marks`` says which windows others
+        may match. ``found`` are places already known to count, which are only passed on.
+        """
+        if not len(hashes):
+            return
+        owners = (hashes >> np.uint64(64 - self.bits)).astype(np.int32)
+        order = np.argsort(owners, kind="stable")
+        cuts = np.searchsorted(owners[order], np.arange((1 << self.bits) + 1))
+        rest, places, marks = hashes[order], places[order], marks[order]
+        if self.width < 8:
+            rest = rest << np.uint64(self.bits) >> np.uint64(64 - 8 * self.width)
+        self.chunk += 1
+        rows = [(-1 - self.chunk % 4096, self.chunk, None, None if found is None else found.astype("<i4").tobytes(), None, row_keys.tobytes(), firsts.astype("<i8").tobytes())]
+        for owner in np.flatnonzero(np.diff(cuts)).tolist():
+            a, b = cuts[owner], cuts[owner + 1]
+            rows.append((owner, self.chunk, planes(rest[a:b], self.width), planes(np.diff(places[a:b], prepend=0), 4), np.packbits(marks[a:b]).tobytes(), None, None))
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), *[pa.binary()] * 5))], names=[x.split()[0] for x in PACKED.split(", ")])
+
+
+def repeated_windows(packed: DataFrame, width: int = 8) -> DataFrame:
+    """Documents with windows whose hash stands in two or more places, one of them marked.
+
+    Returns one row per document key: row_key and starts, to be read by ``unpacked``.
     """
-    owners = (hashes >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.uint32)
-    order = np.argsort(owners, kind="stable")
-    cuts = np.searchsorted(owners[order], np.arange((1 << bits) + 1))
-    rest = (hashes << np.uint64(bits) >> np.uint64(32) if kind == "<u4" else hashes).astype(kind)[order]
-    places, marks = places[order], marks[order]
-    rows = []
-    for owner in np.flatnonzero(np.diff(cuts)).tolist():
-        a, b = cuts[owner], cuts[owner + 1]
-        steps = np.diff(places[a:b], prepend=0).astype("<u4")
-        # Byte planes: steps are small, so that three of the four planes compress to nothing.
-        rows.append((owner, rest[a:b].tobytes(), steps.view(np.uint8).reshape(-1, 4).T.tobytes(), np.packbits(marks[a:b]).tobytes(), row_keys.tobytes(), firsts.astype("<u4").tobytes()))
-    if rows:
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 5))], names=[x.split()[0] for x in PACKED.split(", ")])
-
-
-def repeated_windows(packed: DataFrame, kind: str = "<u8") -> DataFrame:
-    """Rows (row_key, starts): windows whose hash stands in two or more places, one of them marked."""
 
     def answer(table: pa.Table) -> pa.Table:
-        columns = {c: table[c].to_pylist() for c in ("hashes", "steps", "marks", "row_keys", "firsts")}
-        hashes = [np.frombuffer(h, kind) for h in columns["hashes"]]
-        distinct, where, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        marks = np.concatenate([np.unpackbits(np.frombuffer(m, np.uint8), count=len(h)) for m, h in zip(columns["marks"], hashes)])
-        hit = ((counts > 1) & (np.bincount(where, marks, len(distinct)) > 0))[where]
-        keys, starts, at = [], [], 0
-        for h, steps, row_keys, firsts in zip(hashes, columns["steps"], columns["row_keys"], columns["firsts"]):
-            own = hit[at : at + len(h)]
-            at += len(h)
-            if own.any():
-                places = np.cumsum(np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(4, -1).T).view("<u4").ravel())[own]
-                firsts = np.frombuffer(firsts, "<u4")
-                which = np.searchsorted(firsts, places, "right") - 1
-                begins = np.flatnonzero(np.diff(which, prepend=-1))
-                keys.append(np.frombuffer(row_keys, np.int64)[which[begins]])
-                starts += np.split((places - firsts[which]).astype(np.int32), begins[1:])
-        return pa.table({"row_key": pa.array(np.concatenate(keys) if keys else [], pa.int64()), "starts": pa.array([s.tobytes() for s in starts], pa.binary())})
-
-    return packed.groupBy("owner").applyInArrow(answer, "row_key long, starts binary")
-
-
-def by_document(found: DataFrame) -> DataFrame:
-    """One row per document: its starts in a list of packed runs, no longer than the document."""
-    return found.groupBy("row_key").agg(F.collect_list("starts").alias("starts"))
-
-
-def unpacked(starts: list[bytes] | None) -> np.ndarray:
+        if table["owner"][0].as_py() < 0:
+            return pa.table({"chunk": table["chunk"], "places": table["steps"], "row_keys": table["row_keys"], "firsts": table["firsts"]})
+        sent = [from_planes(h, width) for h in table["hashes"].to_pylist()]
+        marks = np.concatenate([np.unpackbits(np.frombuffer(m, np.uint8), count=len(h)) for m, h in zip(table["marks"].to_pylist(), sent)]).astype(bool)
+        hashes = np.concatenate(sent)
+        merged, marked = np.sort(hashes), np.sort(hashes[marks])
+        chunks, places = [], []
+        for chunk, steps, h in zip(table["chunk"].to_pylist(), table["steps"].to_pylist(), sent):
+            # Each sender's windows are looked up in the merged order by binary search.
+            own = np.flatnonzero(np.searchsorted(merged, h, "right") - np.searchsorted(merged, h) > 1)
+            if len(marked):
+                own = own[marked[np.minimum(np.searchsorted(marked, h[own]), len(marked) - 1)] == h[own]]
+            if len(own) and len(marked):
+                chunks.append(chunk)
+                places.append(np.cumsum(from_planes(steps, 4).astype(np.int64))[own].astype("<i4").tobytes())
+        return pa.table({"chunk": pa.array(chunks, pa.int64()), "places": pa.array(places, pa.binary()), "row_keys": pa.nulls(len(chunks), pa.binary()), "firsts": pa.nulls(len(chunks), pa.binary())})
+
+    def resolve(table: pa.Table) -> pa.Table:
+        keys = np.frombuffer(next(k for k in table["row_keys"].to_pylist() if k is not None), np.int64)
+        firsts = np.frombuffer(next(f for f in table["firsts"].to_pylist() if f is not None), "<i8")
+        places = np.unique(np.frombuffer(b"".join(p for p in table["places"].to_pylist() if p), "<i4"))
+        which = np.searchsorted(firsts, places, "right") - 1
+        begins = np.flatnonzero(np.diff(which, prepend=-1))
+        starts = np.split((places - firsts[which]).astype("<i4"), begins[1:]) if len(begins) else []
+        return pa.table({"row_key": pa.array(keys[which[begins]], pa.int64()), "starts": pa.array([x.tobytes() for x in starts], pa.binary())})
+
+    answers = packed.groupBy("owner").applyInArrow(answer, ANSWERS)
+    found = answers.groupBy("chunk").applyInArrow(resolve, "row_key long, starts binary")
+    return found.groupBy("row_key").agg(F.first("starts").alias("starts"))  # rows repeated as a whole have the same starts
+
+
+def unpacked(starts: bytes | None) -> np.ndarray:
     """The sorted starts of one document."""
-    return np.unique(np.frombuffer(b"".join(starts or []), np.int32))
+    return np.frombuffer(starts or b"", "<i4")

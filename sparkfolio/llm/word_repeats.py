@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.llm.common import documents, row_key, slices, text_bytes, window_hashes, word_hashes, word_spans
-from sparkfolio.llm.exchange import PACKED, by_document, owner_bits, pack, repeated_windows, unpacked
+from sparkfolio.llm.exchange import PACKED, Packer, owner_bits, repeated_windows, unpacked
 
 PASSAGE_WORDS = 35
 #: Bytes of text hashed at a time, which bounds the memory of a task.
 SLICE = 1 << 22
+#: Bytes of a probe's hash. Chance hits only add passages to compare, so few will do.
+PROBE_BYTES = 3
 
 
 def _covered(starts: np.ndarray, reach_back: int, reach: int, n: int) -> np.ndarray:
@@ -36,6 +38,7 @@ def _probes(width: int, bits: int):
     block = (width + 1) // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = Packer(bits, PROBE_BYTES)
         for batch in batches:
             keys = batch["row_key"].to_numpy()
             flat, offsets = text_bytes(batch["text"])
@@ -45,7 +48,7 @@ def _probes(width: int, bits: int):
                 place = np.arange(len(words)) - np.repeat(first[:-1], counts)
                 fits = (place + block <= np.repeat(counts, counts)) & np.repeat(counts >= width, counts)
                 at = np.flatnonzero(fits)
-                yield from pack(hashes[at], at, place[at] % block == 0, keys[a:b], first[:-1], bits, "<u4")
+                yield from packer.pack(hashes[at], at, place[at] % block == 0, keys[a:b], first[:-1])
 
     return run
 
@@ -55,6 +58,7 @@ def _passages(width: int, bits: int):
     block = (width + 1) // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = Packer(bits)
         for batch in batches:
             keys, hits = batch["row_key"].to_numpy(), batch["starts"].to_pylist()
             flat, offsets = text_bytes(batch["text"])
@@ -67,7 +71,7 @@ def _passages(width: int, bits: int):
                         # The passage from p on holds the block at h if p lies in [h + block - width, h].
                         wanted[first[i - a] : first[i - a] + n] = _covered(unpacked(hits[i]), width - block, 1, n + width)[:n]
                 at = np.flatnonzero(wanted)
-                yield from pack(hashes[at], at, np.ones(len(at), bool), keys[a:b], first[:-1], bits)
+                yield from packer.pack(hashes[at], at, np.ones(len(at), bool), keys[a:b], first[:-1])
 
     return run
 
@@ -79,9 +83,9 @@ def repeated_passages(rows: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
     """
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = owner_bits(size // 6)
-    hits = by_document(repeated_windows(rows.select("row_key", "text").mapInArrow(_probes(width, bits), PACKED), "<u4"))
+    hits = repeated_windows(rows.select("row_key", "text").mapInArrow(_probes(width, bits), PACKED), PROBE_BYTES)
     passages = rows.join(hits, "row_key").select("doc_id", "text", "row_key", "starts").mapInArrow(_passages(width, bits), PACKED)
-    return by_document(repeated_windows(passages))
+    return repeated_windows(passages)
 
 
 def _strip(width: int):
