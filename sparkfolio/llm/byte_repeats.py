@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkfolio.llm.common import documents, prefix_sums, ranges, row_key, slices, span_hash, text_bytes, window_hashes
 from sparkfolio.llm.exchange import PACKED, Packer, owner_bits, repeated_windows, unpacked
+from sparkfolio.session import cut_lineage
 
 STRING_BYTES = 400
 #: Bytes of text hashed at a time, which bounds the memory of a task.
@@ -79,7 +80,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     first = np.zeros(n, np.uint64)
     for i in range(8):
         first = first << np.uint64(8) | padded[i : i + n]
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first)
     new = np.diff(first[order], prepend=~first[order[:1]]) != 0
     group = np.flatnonzero(new)[np.cumsum(new) - 1]  # where each suffix's group begins in the order
     rank = np.zeros(n + 1, np.int64)  # the last one is for what lies beyond the end
@@ -91,7 +92,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         if not len(tied):
             return order
         follows = rank[np.minimum(order[tied] + settled, n)]
-        by = np.lexsort((follows, group[tied]))
+        by = np.argsort(group[tied] << 32 | follows)
         order[tied], follows = order[tied][by], follows[by]
         split = np.insert((np.diff(group[tied]) != 0) | (np.diff(follows) != 0), 0, True)
         group[tied] = tied[np.flatnonzero(split)[np.cumsum(split) - 1]]
@@ -187,11 +188,14 @@ def strip_repeated_strings(docs: DataFrame, width: int = STRING_BYTES) -> DataFr
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("row_key", row_key())
     parts = rows.select("row_key", "text").mapInArrow(_segment_rows(width), "anchor long, content long, row_key long, start int, count int")
-    contents = parts.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "count")).alias("one"))
-    mixed = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor")
+    # Small tables are written out before they are joined, so that Spark can split the rows of a frequent anchor.
+    anchors = parts.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
+    shared = cut_lineage(parts.join(cut_lineage(anchors.where("n > 1").select("anchor", "mixed")), "anchor"))
+    contents = cut_lineage(
+        shared.groupBy("anchor", "content", "mixed").agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "count")).alias("one")).where("mixed or copies > 1"))
     per_document = lambda df: df.groupBy("row_key").agg(F.collect_set(F.struct("start", "count")).alias("runs"))
-    whole = per_document(parts.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"]))
-    compared = per_document(contents.join(mixed, "anchor").select("one.*"))
+    whole = per_document(shared.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"]))
+    compared = per_document(contents.where("mixed").select("one.*"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = rows.join(compared, "row_key").select("doc_id", "text", "row_key", "runs").mapInArrow(_compared(width, owner_bits(size // 10)), PACKED)
     return (

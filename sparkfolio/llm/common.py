@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkfolio.session import cut_lineage, load
 
@@ -26,6 +27,21 @@ def row_key() -> F.Column:
     return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("")))
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """Rows (row_key, row): every document row once, whole. Only texts of repeated rows are shuffled for it."""
+    rows = docs.select(row_key().alias("row_key"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    repeated = cut_lineage(rows.groupBy("row_key").count().where("count > 1").select("row_key"))
+    if repeated.isEmpty():
+        return rows
+    once = rows.join(repeated, "row_key", "left_semi").groupBy("row_key").agg(F.first("row").alias("row"))
+    return rows.join(repeated, "row_key", "left_anti").union(once)
+
+
+def with_fields(df: DataFrame, kept: list[str], more: str) -> StructType:
+    """Schema of the ``kept`` columns of ``df`` followed by new fields."""
+    return StructType([df.schema[c] for c in kept] + StructType.fromDDL(more).fields)
+
+
 def fold_of(folds: int) -> F.Column:
     """Fold of a row: crc32 of doc_id as text, modulo ``folds`` (a null id counts as empty text)."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
@@ -161,8 +177,8 @@ def components(edges: DataFrame) -> DataFrame:
     before the shuffle, so that a hub with very many links stays cheap.
     """
     star = cut_lineage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
-    state = None
-    while True:
+    state = (0, None)
+    while not star.isEmpty():
         both = star.union(star.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").distinct()
@@ -173,5 +189,6 @@ def components(edges: DataFrame) -> DataFrame:
         )
         now = star.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
-            return star.select(F.col("a").alias("node"), F.col("b").alias("component")).union(star.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+            break
         state = now
+    return star.select(F.col("a").alias("node"), F.col("b").alias("component")).union(star.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

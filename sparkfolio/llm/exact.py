@@ -132,7 +132,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     """Which documents (doc_id, text) have equal texts, and which one of each group stays.
 
     Returns one row per document row: doc_id, keep_id (the largest doc_id of the group; that
-    row stays), group_size, kept and text_sha256. A null text counts as empty. If the row that
+    row stays), group_size, kept, text_sha256 and row_key. A null text counts as empty. If the row that
     stays is itself repeated, one copy is kept. Null ids rank below all others. Other columns
     are ignored; an empty table gives no rows.
     """
@@ -143,16 +143,16 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         .groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    light = rows.groupBy("doc_id", F.sha2("text", 256).alias("text_sha256")).agg(F.count("*").alias("copies"))
+    light = rows.groupBy("row_key", "doc_id", F.sha2("text", 256).alias("text_sha256")).agg(F.count("*").alias("copies"))
     return (
         light.join(groups, "text_sha256", "left")
         .withColumn("group_size", F.coalesce("group_size", "copies"))
         .withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-        .select("doc_id", "keep_id", "group_size", (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"), "text_sha256")
+        .select("doc_id", "keep_id", "group_size", (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"), "text_sha256", "row_key")
     )
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with identical texts; the largest doc_id of each stays."""
-    return duplicate_groups(documents(spark, data_dir))
+    return duplicate_groups(documents(spark, data_dir)).drop("row_key")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfolio.llm.common import documents, fold_of, sample_rows
+from sparkfolio.llm.common import documents, fold_of, sample_rows, with_fields
 
 ORDERS = (1, 2, 3)
 BINS = 1 << 16
@@ -105,8 +105,7 @@ def identify_languages(docs: DataFrame, languages: list[str], matrix: np.ndarray
                 names[at], scores[at] = np.array(languages, object)[odds.argmax(1)], 1 / odds.sum(1)
             yield pa.record_batch([*(batch.column(batch.schema.get_field_index(c)) for c in kept), pa.array(names, pa.string()), pa.array(scores)], names=[*kept, "lang_pred", "score"])
 
-    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    return docs.select(*kept, "text").mapInArrow(run, f"{fields}, lang_pred string, score double")
+    return docs.select(*kept, "text").mapInArrow(run, with_fields(docs, kept, "lang_pred string, score double"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfolio.llm.common import documents, fold_of, sample_rows, slices, text_bytes, word_hashes
+from sparkfolio.llm.common import documents, fold_of, sample_rows, slices, text_bytes, with_fields, word_hashes
 from sparkfolio.session import cut_lineage, load
 
 #: Labelled documents that the model is fitted on, at most (about).
@@ -183,8 +183,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.record_batch([*(batch.column(batch.schema.get_field_index(c)) for c in kept), pa.array(score), pa.array((score >= THRESHOLD).astype(np.int32)),
                                    pa.array([[{"first": a, "last": b, "sum": s} for a, b, s in f] for _, f in found], pa.list_(span))], names=[*kept, "score", "predicted", "passages"])
 
-    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    return docs.select(*kept, "text").mapInArrow(run, f"{fields}, score double, predicted int, passages array<struct<first: long, last: long, sum: double>>")
+    return docs.select(*kept, "text").mapInArrow(run, with_fields(docs, kept, "score double, predicted int, passages array<struct<first: long, last: long, sum: double>>"))
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
