@@ -12,11 +12,11 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Correlation
 from pyspark.ml.tuning import CrossValidator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -218,48 +218,41 @@ def tobit_right_censored(
 class TermDesign:
     """Model terms mapped to design columns: a numeric column, or a one-hot vector for a category.
 
-    Category levels are indexed alphabetically and the last level is dropped,
-    so each categorical term adds (levels - 1) columns.
+    A category's levels are those of the fitted rows in alphabetical order. The
+    last one is the base level, so each categorical term adds (levels - 1)
+    columns; nulls and levels not seen before count as the base level.
     """
 
     def __init__(self, numeric: Sequence[str], categorical: Sequence[str]):
         self.numeric = list(numeric)
         self.categorical = list(categorical)
         self.terms = self.numeric + self.categorical
-        self.stages = None
+        self.levels: dict[str, list[str]] = {}
 
     def fit(self, df: DataFrame) -> "TermDesign":
-        idx = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-               .fit(df) for c in self.categorical]
-        indexed = df
-        for m in idx:
-            indexed = m.transform(indexed)
-        ohe = OneHotEncoder(inputCols=[f"{c}__idx" for c in self.categorical],
-                            outputCols=[f"{c}__vec" for c in self.categorical], dropLast=True,
-                            handleInvalid="keep").fit(indexed) if self.categorical else None
-        self.stages = (idx, ohe)
-        self.levels = {c: m.labels for c, m in zip(self.categorical, idx)}
+        if self.categorical:
+            found = df.agg(*(F.sort_array(F.collect_set(F.col(c).cast("string"))).alias(c) for c in self.categorical)).first()
+            self.levels = {c: found[c] for c in self.categorical}
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:
-        idx, ohe = self.stages
-        out = df
-        for m in idx:
-            out = m.transform(out)
-        return ohe.transform(out) if ohe is not None else out
+        return df.withColumns({self.column(c): self._indicators(c) for c in self.categorical})
+
+    def _indicators(self, term: str):
+        value = F.coalesce(F.col(term).cast("string"), F.lit(self.levels[term][-1] if self.levels[term] else ""))
+        return array_to_vector(F.array(*((value == lv).cast("double") for lv in self.levels[term][:-1])).cast("array<double>"))
 
     def column(self, term: str) -> str:
         return f"{term}__vec" if term in self.categorical else term
 
     def width(self, term: str) -> int:
-        # dropLast with handleInvalid=keep: levels + 1 (invalid) - 1 columns.
-        return len(self.levels[term]) if term in self.categorical else 1
+        return max(len(self.levels[term]) - 1, 0) if term in self.categorical else 1
 
     def names(self, terms: Sequence[str]) -> list[str]:
         out = []
         for t in terms:
             if t in self.categorical:
-                out += [f"{t}[{lv}]" for lv in self.levels[t]]
+                out += [f"{t}[{lv}]" for lv in self.levels[t][:-1]]
             else:
                 out.append(t)
         return out

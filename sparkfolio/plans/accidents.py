@@ -132,7 +132,7 @@ def accident_ingest(spark: SparkSession, base: str, out_dir: str | None = None)
     clean, quarantine = clean_accidents(raw)
     root = output_root(spark, out_dir)
     clean_path = os.path.join(root, "accidents_clean")
-    write_table(clean.repartition("year_date"), clean_path, partition_by=["year_date"])
+    write_table(clean.hint("rebalance", "year_date"), clean_path, partition_by=["year_date"])
     write_table(quarantine, os.path.join(root, "accidents_quarantine"))
     return spark.read.schema(schemas.ACCIDENTS).parquet(clean_path).select(*ACCIDENT_COLUMNS)
 
@@ -150,7 +150,7 @@ def accident_rate_by_state_year(spark: SparkSession, base: str, per: float = 100
     )
     rate = round_half_even(safe_div(F.col("accidents"), F.col("population")) * F.lit(per)).cast("long")
     return joined.select(
-        "State", "year_date", F.lower(F.trim(F.col("_state_name"))).alias("state"), "accidents",
+        "State", "year_date", F.lower(F.trim(F.col("_state_name"))).alias("state_name"), "accidents",
         "population", rate.alias("rate"),
     ).withColumn("rate_bin", bin_ranges("rate", RATE_BINS))
 
@@ -331,7 +331,7 @@ c AS (SELECT State, year_date, count(*) AS accidents FROM a GROUP BY 1, 2),
 p AS (UNPIVOT state_population ON pop_2018, pop_2019, pop_2020, pop_2021, pop_2022
       INTO NAME yname VALUE population),
 p2 AS (SELECT state, abbr, CAST(substr(yname, 5) AS INTEGER) AS year, CAST(population AS BIGINT) AS population FROM p),
-j AS (SELECT c.State, c.year_date, lower(trim(p2.state)) AS state, c.accidents, p2.population,
+j AS (SELECT c.State, c.year_date, lower(trim(p2.state)) AS state_name, c.accidents, p2.population,
              CAST(round_even(c.accidents / p2.population * 100000, 0) AS BIGINT) AS rate
       FROM c LEFT JOIN p2 ON c.State = p2.abbr AND c.year_date = p2.year)
 SELECT *, CASE WHEN rate IS NULL THEN NULL WHEN rate <= 100 THEN '100 or less'

@@ -84,7 +84,7 @@ def forecast_ingest(spark: SparkSession, base: str, out_dir: str | None = None)
     root = output_root(spark, out_dir)
     path = os.path.join(root, "forecasts_clean")
     by_month = clean.withColumn("date_month", F.date_format("date", "yyyy-MM"))
-    write_table(by_month.repartition("date_month"), path, partition_by=["date_month"])
+    write_table(by_month.hint("rebalance", "date_month"), path, partition_by=["date_month"])
     write_table(quarantine, os.path.join(root, "forecasts_quarantine"))
     return spark.read.parquet(path).select(*FORECAST_COLUMNS)
 

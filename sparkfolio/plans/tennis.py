@@ -66,7 +66,7 @@ def tennis_match_ingest(spark: SparkSession, base: str, out_dir: str | None = No
     cols = MATCH_COLUMNS[:2] + ["year"] + MATCH_COLUMNS[2:]
     clean = clean_matches(raw).select(*cols)
     path = os.path.join(output_root(spark, out_dir), "tennis_matches_clean")
-    write_table(clean.repartition("year"), path, partition_by=["year"])
+    write_table(clean.hint("rebalance", "year"), path, partition_by=["year"])
     return spark.read.parquet(path).select(*cols)
 
 

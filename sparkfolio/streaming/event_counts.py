@@ -33,9 +33,11 @@ def _job_dir(spark: SparkSession, name: str, source: str, out_dir: str | None) -
     return results, ckpt
 
 
-def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: int) -> DataFrame:
+def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
     """A table as a file stream: a folder of Parquet files, or one Parquet file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if os.path.isfile(path):
         # A single-file table: watch its folder, admitting only that file name.
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
@@ -73,11 +75,12 @@ def run_until_drained(
 
 
 def accident_hourly_stream_counts(
-    spark: SparkSession, base: str, out_dir: str | None = None, files_per_batch: int = 1, late: str = "30 days"
+    spark: SparkSession, base: str, out_dir: str | None = None, files_per_batch: int | None = None, late: str = "30 days 1 minute"
 ) -> DataFrame:
     """Accidents and severe accidents per state and event hour, from the reports read as a stream."""
     source = os.path.join(base, "accidents.parquet")
     events = read_table_stream(spark, source, schemas.ACCIDENTS, files_per_batch)
+    # Reports are up to 30 days late. Spark drops times equal to the watermark, so it waits a little longer.
     # Watermarks need an instant; the local wall-clock hour stays in the key, so
     # results are in the table's own (zone-free) time whatever the session zone.
     timed = events.withColumn("_ts", F.col("Start_Time").cast("timestamp"))
@@ -92,7 +95,7 @@ def accident_hourly_stream_counts(
 
 
 def forecast_city_error_stream(
-    spark: SparkSession, base: str, out_dir: str | None = None, files_per_batch: int = 1, late: str = "20 days"
+    spark: SparkSession, base: str, out_dir: str | None = None, files_per_batch: int | None = None, late: str = "20 days 1 minute"
 ) -> DataFrame:
     """Mean absolute forecast error per city, state and date, from the records read as a stream."""
     source = os.path.join(base, "forecasts.parquet")

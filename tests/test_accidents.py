@@ -20,6 +20,4 @@ def test_accident_queries_match_sql(spark, fn, sql, keys, which, sf01, odd_dir):
     base = sf01 if which == "sf0.01" else odd_dir
     got = fn(spark, base).toPandas()
     want = duck(sql, base)
-    # DuckDB renames a second column that differs only in case ("state" beside "State").
-    want.columns = [c[:-2] if c.endswith("_1") else c for c in want.columns]
     assert_frames_match(got, want, keys)
