@@ -102,8 +102,8 @@ class Model:
         return out
 
     def evidence(self, n: int, found: list[tuple[int, int, float]]) -> float:
-        """Sum over passages of log(1 + 1 / expected number by chance)."""
-        return float(sum(np.logaddexp(0, self.decay * s - np.log(self.scale * n)) for _, _, s in found))
+        """Sum over passages of log(1 + 1 / expected number by chance), on a log scale: a few extreme texts shouldn't set the line."""
+        return float(np.log1p(sum(np.logaddexp(0, self.decay * s - np.log(self.scale * n)) for _, _, s in found)))
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.line[0] + self.line[1] * evidence, -30, 30)))
