@@ -129,7 +129,7 @@ def fit_toxicity(labelled: DataFrame, bound: int = TRAINING_ROWS) -> Model:
     Uses a hashed sample of about ``bound`` rows; what reaches the driver is the list of
     clearly toxic words and two numbers per sampled document.
     """
-    sample = cut_lineage(sample_rows(labelled.where("toxic is not null").select(F.col("toxic").cast("int").alias("toxic"), "text"), bound, "text"))
+    sample = cut_lineage(sample_rows(labelled.where("toxic is not null").select(F.col("toxic").cast("int").alias("toxic"), "text"), bound, "text").dropDuplicates(["text"]))  # copies would lend weight to chance words
     docs = {r["toxic"]: (r["n"], r["words"]) for r in sample.groupBy("toxic").agg(F.count("*").alias("n"), F.sum(F.length("text") / 6).alias("words")).collect()}
     bad, good = (docs.get(k, (0, 0))[0] for k in (1, 0))
     words = sample.mapInArrow(_word_documents, "word long, toxic long, other long").groupBy("word").agg(F.sum("toxic").alias("a"), F.sum("other").alias("b"))
