@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.llm.common import documents, fold_of, sample_rows, slices, text_bytes, with_fields, word_hashes
+from sparkfolio.llm.near_duplicates import FACTORS, ngram_sets
 from sparkfolio.session import cut_lineage, load
 
 #: Labelled documents that the model is fitted on, at most (about).
@@ -23,9 +24,10 @@ TRAINING_ROWS = 30_000
 #: Held-out documents: crc32 of doc_id modulo FOLDS is 1.
 FOLDS = 3
 THRESHOLD = 0.7
-#: Strength of the prior, in documents; standard errors that a weight must lie above zero.
+#: Strength of the prior, in documents.
 PRIOR = 50.0
-CLEARLY = 4.0
+#: Standard errors by which a word must prefer toxic documents. With millions of words to test, few pass by chance.
+CLEARLY = 5.5
 #: What an ordinary word costs a passage.
 COST = 0.1
 #: Bytes scored at a time, which bounds the memory of a task.
@@ -123,20 +125,45 @@ def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                    pa.array(np.bincount(where[~label], minlength=len(distinct)))], names=["word", "toxic", "other"])
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Three MinHash values of every text's word n-grams."""
+    for batch in batches:
+        flat, offsets = text_bytes(batch["text"])
+        for a, b in slices(offsets, SLICE):
+            sets = ngram_sets(flat[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            values = [pa.array([int((s * f).min()) >> 1 if len(s) else 0 for s in sets], pa.int64()) for f in FACTORS[:3]]
+            yield pa.record_batch([batch["text_key"].slice(a, b - a), *values], names=["text_key", "m0", "m1", "m2"])
+
+
+def without_near_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` (text, ...) less exact copies and nearly all near copies: of texts with a MinHash value in common, one stays."""
+    rows = cut_lineage(rows.withColumn("text_key", F.xxhash64("text")))
+    left = rows.select("text_key", "text").mapInArrow(_sketches, "text_key long, m0 long, m1 long, m2 long")
+    for value in ("m0", "m1", "m2"):
+        left = left.groupBy(value).agg(F.min(F.struct("text_key", "m0", "m1", "m2")).alias("r")).select("r.*")
+    kept = rows.join(left.select("text_key"), "text_key", "left_semi")
+    once = F.row_number().over(Window.partitionBy("text_key").orderBy(F.col("toxic").desc()))
+    return kept.withColumn("n", once).where("n = 1").drop("n", "text_key")
+
+
 def fit_toxicity(labelled: DataFrame, bound: int = TRAINING_ROWS) -> Model:
     """Fit on rows (toxic, text): word weights, the law of chance, and the final line.
 
     Uses a hashed sample of about ``bound`` rows; what reaches the driver is the list of
     clearly toxic words and two numbers per sampled document.
     """
-    sample = cut_lineage(sample_rows(labelled.where("toxic is not null").select(F.col("toxic").cast("int").alias("toxic"), "text"), bound, "text").dropDuplicates(["text"]))  # copies would lend weight to chance words
+    sample = sample_rows(labelled.where("toxic is not null").select(F.col("toxic").cast("int").alias("toxic"), "text"), bound, "text")
+    sample = cut_lineage(without_near_copies(sample))  # copies would lend weight to chance words
     docs = {r["toxic"]: (r["n"], r["words"]) for r in sample.groupBy("toxic").agg(F.count("*").alias("n"), F.sum(F.length("text") / 6).alias("words")).collect()}
     bad, good = (docs.get(k, (0, 0))[0] for k in (1, 0))
     words = sample.mapInArrow(_word_documents, "word long, toxic long, other long").groupBy("word").agg(F.sum("toxic").alias("a"), F.sum("other").alias("b"))
-    prior = PRIOR * (F.col("a") + F.col("b")) / max(bad + good, 1)
+    share = bad / max(bad + good, 1)
+    seen_in = F.col("a") + F.col("b")
+    surplus = F.col("a") * F.log(F.col("a") / (seen_in * share)) + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (seen_in * (1 - share)))).otherwise(0.0)
+    prior = PRIOR * seen_in / max(bad + good, 1)
     a, b = F.col("a") + prior, F.col("b") + prior
     weight = F.log(a / F.greatest(bad + PRIOR - a, F.lit(0.5))) - F.log(b / F.greatest(good + PRIOR - b, F.lit(0.5)))
-    clear = words.withColumn("weight", weight).where(F.col("weight") > CLEARLY * F.sqrt(1 / a + 1 / b)).where("a >= 3").toPandas()
+    clear = words.where("a > 0").where((F.col("a") > seen_in * share) & (2 * surplus > CLEARLY**2)).select("word", weight.alias("weight"), b.alias("b")).toPandas()
     model = Model(clear["word"].to_numpy(np.int64).view(np.uint64), clear["weight"].to_numpy(float), clear["b"].to_numpy(float) / max(float(docs.get(0, (0, 1))[1] or 1), 1))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
