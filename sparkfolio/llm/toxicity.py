@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.llm.common import documents, fold_of, sample_rows, slices, text_bytes, with_fields, word_hashes
@@ -136,14 +136,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def without_near_copies(rows: DataFrame) -> DataFrame:
-    """``rows`` (text, ...) less exact copies and nearly all near copies: of texts with a MinHash value in common, one stays."""
-    rows = cut_lineage(rows.withColumn("text_key", F.xxhash64("text")))
+    """``rows`` (toxic, text) less exact copies and nearly all near copies: of texts with a MinHash value in common, one stays."""
+    rows = cut_lineage(rows.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("text_key", F.xxhash64("text")))
     left = rows.select("text_key", "text").mapInArrow(_sketches, "text_key long, m0 long, m1 long, m2 long")
     for value in ("m0", "m1", "m2"):
         left = left.groupBy(value).agg(F.min(F.struct("text_key", "m0", "m1", "m2")).alias("r")).select("r.*")
-    kept = rows.join(left.select("text_key"), "text_key", "left_semi")
-    once = F.row_number().over(Window.partitionBy("text_key").orderBy(F.col("toxic").desc()))
-    return kept.withColumn("n", once).where("n = 1").drop("n", "text_key")
+    return rows.join(left.select("text_key"), "text_key", "left_semi").select("toxic", "text")
 
 
 def fit_toxicity(labelled: DataFrame, bound: int = TRAINING_ROWS) -> Model:
