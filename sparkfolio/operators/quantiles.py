@@ -8,16 +8,14 @@ is found in two distributed passes instead:
 1. One aggregate per group gives the row count ``n`` and a bounded-memory
    sketch (``percentile_approx``) evaluated just below and just above each
    wanted probability. The sketch's rank error is at most ``n / accuracy``,
-   so the two sketch values bracket the exact order statistics.
-2. One pass counts the rows below the bracket and keeps only the rows inside
-   it (a few ten-thousandths of the group); a window over that small slice
-   ranks them, which yields the exact order statistics.
-
-A first count pass checks group sizes. When every group has at most
-``small_group`` rows, Spark's exact ``percentile`` aggregate is used directly
-(its buffer is then bounded by that size). Otherwise the bracket method runs,
-and groups with at most ``small_group`` rows rank their whole group inside it.
-No step holds a whole large group in one task or on the driver.
+   so the two sketch values bracket the exact order statistics, but for at
+   most one row on either side in small groups.
+2. One aggregate counts the rows below and above the bracket, and those at
+   each value inside it (a few ten-thousandths of the group, ties counted
+   once). Running sums over these counts give the exact order statistics.
+
+Groups of every size take this path. No step holds a whole large group, or
+all rows of a common value, in one task or on the driver.
 """
 
 from __future__ import annotations
@@ -27,8 +25,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_INF = float("inf")
-
 
 def _keys(by) -> list[str]:
     if by is None:
@@ -44,7 +40,6 @@ def exact_quantiles(
     probs: Sequence[float],
     by=None,
     accuracy: int = 20000,
-    small_group: int = 50000,
     out: str = "value",
 ) -> DataFrame:
     """Exact interpolated quantiles per group.
@@ -64,20 +59,6 @@ def exact_quantiles(
     else:
         keys_int = keys
     probs = [float(p) for p in probs]
-    # Size check: when no group exceeds small_group rows, Spark's exact
-    # percentile (same interpolation rule) holds at most that many values per
-    # group, so one aggregate suffices. Larger groups take the bracket method.
-    largest = base.groupBy(*keys_int).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= small_group:
-        agg = base.groupBy(*keys_int).agg(
-            F.count("*").alias("n"),
-            F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_q"),
-        )
-        fast = agg.select(
-            *keys_int, F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_q").alias(out))),
-            "n",
-        ).select(*keys_int, "p", "n", out)
-        return fast.drop("_g") if not keys else fast
     eps = 3.0 / accuracy
     lows = [max(0.0, p - eps) for p in probs]
     highs = [min(1.0, p + eps) for p in probs]
@@ -102,20 +83,7 @@ def exact_quantiles(
             )
         ),
     )
-    small = F.col("_n") <= F.lit(small_group)
-    targets = targets.select(
-        *keys_int,
-        "p",
-        "_n",
-        F.when(small, F.lit(-_INF)).otherwise(F.col("_lo")).alias("_lo"),
-        F.when(small, F.lit(_INF)).otherwise(F.col("_hi")).alias("_hi"),
-        ((F.col("_n") - 1) * F.col("p")).alias("_h"),
-    ).withColumns(
-        {
-            "_rlo": F.floor("_h"),
-            "_rhi": F.ceil("_h"),
-        }
-    )
+    targets = targets.withColumn("_h", (F.col("_n") - 1) * F.col("p"))
     # The targets table has one row per group and probability; it is joined by
     # key (adaptive execution broadcasts it when it is small at run time).
     # Group keys may be null; nulls form one group, so the joins are null-safe.
@@ -126,44 +94,27 @@ def exact_quantiles(
         c = base[k].eqNullSafe(t[f"_t{i}"])
         cond = c if cond is None else cond & c
     joined = base.join(t, cond).drop(*[f"_t{i}" for i in range(len(keys_int))])
-    # Rows below the bracket contribute only their count; rows inside it carry
-    # weight 1. A running sum over the bracket (ordered by value, the count
-    # row first) gives each inside row its exact 0-based rank.
-    below = joined.groupBy(*keys_int, "p").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_w"),
-        F.first("_n").alias("_n"), F.first("_h").alias("_h"),
-        F.first("_rlo").alias("_rlo"), F.first("_rhi").alias("_rhi"),
-    ).withColumns({"_v": F.lit(None).cast("double"), "_is_row": F.lit(0)})
-    inside = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select(
-        *keys_int, "p", F.lit(1).cast("long").alias("_w"), F.lit(None).cast("long").alias("_n"),
-        F.lit(None).cast("double").alias("_h"), F.lit(None).cast("long").alias("_rlo"),
-        F.lit(None).cast("long").alias("_rhi"), "_v", F.lit(1).alias("_is_row"),
-    )
-    w = Window.partitionBy(*keys_int, "p").orderBy(F.col("_is_row"), F.col("_v")).rowsBetween(
-        Window.unboundedPreceding, 0
+    # Zones: below the bracket (-1), inside (0, one row per value) and above (1).
+    zone = F.when(F.col("_v") < F.col("_lo"), -1).when(F.col("_v") > F.col("_hi"), 1).otherwise(0)
+    counts = (
+        joined.withColumn("_zone", zone)
+        .groupBy(*keys_int, "p", "_n", "_h", "_zone", F.when(F.col("_zone") == 0, F.col("_v")).alias("_at"))
+        .agg(F.count("*").alias("_w"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     )
-    wall = Window.partitionBy(*keys_int, "p")
-    ranked = (
-        below.unionByName(inside)
-        .withColumns({
-            "_r": F.sum("_w").over(w) - 1,
-            "_n": F.max("_n").over(wall), "_h": F.max("_h").over(wall),
-            "_rlo": F.max("_rlo").over(wall), "_rhi": F.max("_rhi").over(wall),
-        })
-        .where((F.col("_is_row") == 1) & ((F.col("_r") == F.col("_rlo")) | (F.col("_r") == F.col("_rhi"))))
-    )
-    picked = ranked.groupBy(*keys_int, "p").agg(
-        F.first("_n").alias("n"),
-        F.first("_h").alias("_h"),
-        F.first("_rlo").alias("_rlo"),
-        F.max(F.when(F.col("_r") == F.col("_rlo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_r") == F.col("_rhi"), F.col("_v"))).alias("_vhi"),
+    w = Window.partitionBy(*keys_int, "p").orderBy("_zone", "_at").rowsBetween(Window.unboundedPreceding, 0)
+    # Of the rows below the bracket only the last may be wanted, of those above only the first.
+    ranked = counts.withColumns({"_end": F.sum("_w").over(w), "_x": F.when(F.col("_zone") == -1, F.col("_max")).otherwise(F.col("_min"))})
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_w")), F.col("_x")))
+
+    picked = ranked.groupBy(*keys_int, "p", "_n", "_h").agg(
+        at_rank(F.floor("_h")).alias("_vlo"), at_rank(F.ceil("_h")).alias("_vhi")
     )
+    between = F.col("_vlo") + (F.col("_h") - F.floor("_h")) * (F.col("_vhi") - F.col("_vlo"))
     result = picked.select(
-        *keys_int,
-        "p",
-        "n",
-        (F.col("_vlo") + (F.col("_h") - F.col("_rlo")) * (F.col("_vhi") - F.col("_vlo"))).alias(out),
+        *keys_int, "p", F.col("_n").alias("n"),
+        F.when(F.col("_vlo") == F.col("_vhi"), F.col("_vlo")).otherwise(between).alias(out),
     )
     if not keys:
         result = result.drop("_g")
