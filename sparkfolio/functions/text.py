@@ -88,20 +88,3 @@ def split_list(c, sep_regex: str = ";") -> Column:
     """A delimited list: one trailing separator removed, split, items trimmed of white space."""
     body = F.regexp_replace(_c(c), r"\s*;\s*$", "")
     return F.transform(F.split(body, sep_regex), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
-
-
-def any_keyword(c, keywords: Sequence[str], chunk: int = 2000) -> Column:
-    """True when the text contains any keyword as a substring (case ignored).
-
-    Keywords are quoted literally and compiled into alternations of bounded size.
-    """
-    kws = sorted({k.lower() for k in keywords if k})
-    if not kws:
-        return F.lit(False)
-    text = F.lower(_c(c))
-    cond = None
-    for i in range(0, len(kws), chunk):
-        pattern = "|".join("\\Q" + k.replace("\\E", "\\E\\\\E\\Q") + "\\E" for k in kws[i:i + chunk])
-        part = text.rlike(pattern)
-        cond = part if cond is None else (cond | part)
-    return cond

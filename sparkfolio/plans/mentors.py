@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions.columns import bin_ranges, completed_years, round_half_even
-from sparkfolio.functions.text import any_keyword, bigrams, split_list, text_sentiment
+from sparkfolio.functions.text import bigrams, split_list, text_sentiment
 from sparkfolio.operators.geo import centroids, haversine_km
 from sparkfolio.operators.inference import anova_tukey, correlation_test, kaplan_meier
 from sparkfolio.operators.quantiles import quantile_columns
@@ -293,18 +293,29 @@ def mentor_bigram_outcome(spark: SparkSession, base: str, k: int = 10) -> DataFr
     return top_k_with_ties(occ, "occurrences", k).select("bigram", "occurrences", "mean_length")
 
 
-def interest_keywords(spark: SparkSession, base: str, limit: int = 200000) -> list[str]:
-    """Interest vocabulary plus the extra keywords (a bounded list, checked before collecting)."""
-    vocab = interest_items(load(spark, base, "mentor_calls")).select("item").distinct()
-    n = vocab.count()
-    if n > limit:
-        raise ValueError(f"interest vocabulary has {n} items, more than {limit}")
-    return [r[0] for r in vocab.collect()] + EXTRA_KEYWORDS
+def interest_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """The interest vocabulary plus the extra keywords, in lower case: rows (keyword)."""
+    extra = spark.createDataFrame([(k,) for k in EXTRA_KEYWORDS], "keyword string")
+    items = interest_items(load(spark, base, "mentor_calls")).select(F.lower("item").alias("keyword"))
+    return items.union(extra).where("keyword <> ''").distinct()
 
 
-def keyword_hits(m: DataFrame, keywords: list[str]) -> DataFrame:
-    """Per match with a rationale: bigram occurrences containing any keyword, and Few/Many."""
-    bg = rationale_bigrams(m).withColumn("_hit", any_keyword("bigram", keywords))
+def keyword_hits(m: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Per match with a rationale: bigram occurrences containing any keyword, and Few/Many.
+
+    Each distinct bigram is cut into its parts of every keyword length, which join the
+    keywords by equality, so the vocabulary may have any size.
+    """
+    bg = rationale_bigrams(m)
+    lengths = F.array(*[F.lit(r[0]) for r in keywords.select(F.length("keyword")).distinct().collect()]).cast("array<int>")
+    size = F.length("bigram")
+    parts = F.flatten(F.transform(
+        F.filter(lengths, lambda n: n <= size),
+        lambda n: F.transform(F.sequence(F.lit(1), size - n + 1), lambda i: F.substring(F.lower("bigram"), i, n)),
+    ))
+    named = bg.select("bigram").distinct().select("bigram", F.explode(F.array_distinct(parts)).alias("keyword"))
+    named = named.join(keywords, "keyword", "left_semi").select("bigram").distinct().withColumn("_named", F.lit(True))
+    bg = bg.join(named, "bigram", "left").withColumn("_hit", F.col("_named").isNotNull())
     hits = bg.groupBy(MATCH_ID).agg(F.count_if("_hit").alias("hits"))
     with_text = m.where(F.col("Rationale_for_Match").isNotNull()).select(MATCH_ID, "Match_Length")
     out = with_text.join(hits, MATCH_ID, "left").withColumn("hits", F.coalesce(F.col("hits"), F.lit(0)).cast("long"))
