@@ -103,6 +103,11 @@ def month_label(ts) -> Column:
     return F.concat_ws(" ", month_abbrev(ts), F.year(col(ts)).cast("string"))
 
 
+def quarter_label(ts) -> Column:
+    """'Q1 2018' style label."""
+    return F.concat(F.lit("Q"), F.quarter(col(ts)), F.lit(" "), F.year(col(ts)))
+
+
 def completed_years(start, end) -> Column:
     """Whole years from ``start`` to ``end`` (birthday rule)."""
     return F.floor(F.months_between(col(end), col(start)) / F.lit(12)).cast("int")

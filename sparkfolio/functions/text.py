@@ -88,3 +88,8 @@ def split_list(c, sep_regex: str = ";") -> Column:
     """A delimited list: one trailing separator removed, split, items trimmed of white space."""
     body = F.regexp_replace(_c(c), r"\s*;\s*$", "")
     return F.transform(F.split(body, sep_regex), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+
+
+def first_pattern(text: Column, patterns: Mapping[str, str], default: Column) -> Column:
+    """Class of a text: that of the first regular expression found in it, else ``default``."""
+    return F.coalesce(*(F.when(text.rlike(pattern), F.lit(name)) for pattern, name in patterns.items()), default)

@@ -1,22 +1,13 @@
-"""Join patterns: dimension grids, existence flags, keyed patches and role lookups."""
+"""Join patterns: dimension grids and existence flags."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition where null keys match each other (SQL ``IS NOT DISTINCT FROM``)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def complete_grid(df: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Every combination of the observed values of ``dims`` (null counts as a value).
 
@@ -31,7 +22,6 @@ def complete_grid(df: DataFrame, dims: Sequence[str]) -> DataFrame:
     return grid.drop("_one")
 
 
-def exists_flag(df: DataFrame, right: DataFrame, on: Sequence[str], name: str = "exists") -> DataFrame:
-    """Mark rows that have at least one match in ``right`` (left join to distinct keys)."""
-    keys = right.select(*on).distinct().withColumn(name, F.lit(True))
-    return df.join(keys, on=list(on), how="left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+def exists_flag(df: DataFrame, right: DataFrame, key: str, name: str = "exists") -> DataFrame:
+    """``df`` with the columns of ``right`` (one row per ``key``), and whether a row was found there."""
+    return df.join(right.withColumn(name, F.lit(True)), key, "left").withColumn(name, F.coalesce(name, F.lit(False)))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions.columns import (
-    bin_ranges, day_type, map_categories, period_of_day, round_half_even, safe_div, season, severity_class,
+    bin_ranges, day_type, map_categories, period_of_day, quarter_label, round_half_even, safe_div, season, severity_class,
 )
 from sparkfolio.operators.inference import finish_welch, welch_columns
 from sparkfolio.operators.ranking import top_k_with_ties
@@ -101,6 +101,19 @@ def population_long(spark: SparkSession, base: str) -> DataFrame:
 # --- ingest ------------------------------------------------------------------
 
 
+def read_accident_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Accident reports from a folder of headed CSV files (byte-order mark, quoted text, NA for missing).
+
+    Inner quotes are doubled, and a quoted text may hold line breaks, so a file is read by one
+    task: deliver large years in several files. Empty texts come back as null, like NA.
+    """
+    return (
+        spark.read.schema(schemas.ACCIDENTS)
+        .options(header=True, multiLine=True, lineSep="\n", quote='"', escape='"', nullValue="NA", emptyValue="NA", recursiveFileLookup=True)
+        .csv(path)
+    )
+
+
 def clean_accidents(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split de-duplicated reports into (clean rows, quarantined rows with a reason)."""
     dedup = drop_repeats(raw, ["ID"])
@@ -155,6 +168,13 @@ def accident_rate_by_state_year(spark: SparkSession, base: str, per: float = 100
     ).withColumn("rate_bin", bin_ranges("rate", RATE_BINS))
 
 
+def accident_quarter_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Accidents per calendar quarter, with fourth quarters marked and counts as chart labels."""
+    start = load(spark, base, "accidents").groupBy("ID").agg(F.min("Start_Time").alias("start"))
+    counts = start.groupBy(quarter_label("start").alias("quarter"), (F.quarter("start") == 4).alias("is_q4")).agg(F.count("*").alias("accidents"))
+    return counts.select("quarter", "accidents", "is_q4", F.format_number("accidents", 0).alias("label"))
+
+
 def accident_severity_shares(spark: SparkSession, base: str) -> DataFrame:
     """Count and percentage of accidents per severity level within each year."""
     counts = accidents(spark, base).groupBy("year_date", "Severity").agg(F.count("*").alias("accidents"))
@@ -317,6 +337,12 @@ def accident_balanced_sample(spark: SparkSession, base: str, n: int = 50000, see
     return picked.select(*ACCIDENT_COLUMNS, severity_class().alias("class"))
 
 
+QUARTER_TREND_SQL = """
+SELECT 'Q' || quarter(Start_Time) || ' ' || year(Start_Time) AS quarter, count(DISTINCT ID) AS accidents,
+       quarter(Start_Time) = 4 AS is_q4, format('{:,}', count(DISTINCT ID)) AS label
+FROM accidents GROUP BY 1, 3
+"""
+
 SEVERITY_SHARES_SQL = """
 WITH a AS (SELECT DISTINCT ON (ID) * FROM accidents),
 c AS (SELECT year_date, Severity, count(*) AS accidents FROM a GROUP BY 1, 2)

@@ -120,7 +120,9 @@ def ev_charging_interpolate(spark: SparkSession, base: str) -> DataFrame:
     """Log-linear interpolation of charging-point gaps, holding the nearest value past either end."""
     obs = _charging_series(spark, base)
     keep = obs.where(F.col("observed") > 0).select("country", "powertrain").distinct()
-    grid = _year_grid(keep).join(obs, ["country", "powertrain", "year"], "left")
+    # Years outside the range are no result, but values there still count as neighbours.
+    grid = _year_grid(keep).join(obs.where(F.col("observed") > 0), ["country", "powertrain", "year"], "full").drop("observed").join(
+        obs, ["country", "powertrain", "year"], "left")
     anchor = F.when(F.col("observed") > 0, F.struct(F.col("year").alias("x"), F.ln("observed").alias("ly"),
                                                      F.col("observed").alias("y")))
     by = ["country", "powertrain"]
@@ -140,7 +142,7 @@ def ev_charging_interpolate(spark: SparkSession, base: str) -> DataFrame:
     return g.select(
         "country", "powertrain", "year", "observed",
         F.coalesce(F.col("observed"), filled).alias("value"), F.col("observed").isNull().alias("filled"),
-    )
+    ).where(F.col("year").between(*FILL_YEARS))
 
 
 def ev_charging_extrapolate(spark: SparkSession, base: str) -> DataFrame:
@@ -278,6 +280,60 @@ def ev_country_clusters(spark: SparkSession, base: str, k: int = 3, restarts: in
     return assigned.select("country", "year", F.col("prediction").cast("int").alias("cluster"), *feats)
 
 
+def energy_fill_by_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly production per product; gaps are filled with the product's usual share of the country's total."""
+    made = load(spark, base, "energy_balance").where("balance = 'Net Electricity Production' and value is not null")
+    months = ["country", "year", "month"]
+    cells = made.groupBy(*months, "product").agg(F.max("value").alias("reported"))
+    totals = cells.where("product = 'Electricity'").select(*months, F.col("reported").alias("total"))
+    parts = cells.where("product <> 'Electricity'")
+    rates = parts.join(totals, months).groupBy("country", "product").agg(F.try_divide(F.sum("reported"), F.sum("total")).alias("rate"))
+    usual = rates.where("rate is not null").join(totals, "country")  # a country's few products times its months
+    return parts.join(usual, [*months, "product"], "full").select(
+        "country", "product", "year", "month", F.coalesce("reported", F.col("rate") * F.col("total")).alias("value"),
+        F.col("reported").isNull().alias("filled"),
+    )
+
+
+COMPLETE_COLUMNS = ["country", "region", "year", "Total_Sales", "Total_Stocks", "electricity", "renewables", "percent_renewable_electricity",
+                    "ratio_renew_nonrenew", "nuclear", "charging", "annual_tavg"]
+
+
+def fill_by_trend(p: DataFrame, column: str) -> DataFrame:
+    """Fill gaps of a country's series from the least-squares line of its logarithm on the year."""
+    positive = F.when(F.col(column) > 0, F.ln(column))
+    line = p.groupBy("country").agg(
+        F.regr_slope(positive, F.col("year").cast("double")).alias("_b"), F.regr_intercept(positive, F.col("year").cast("double")).alias("_a"),
+        F.count_distinct(F.when(positive.isNotNull(), F.col("year"))).alias("_years"),
+    ).where("_years >= 2")
+    trend = round_half_even(F.exp(F.col("_a") + F.col("_b") * F.col("year")), 3)
+    return p.join(line, "country", "left").withColumn(column, F.coalesce(column, trend)).drop("_a", "_b", "_years")
+
+
+def complete_panel(spark: SparkSession, base: str) -> DataFrame:
+    """The country-year panel without gaps in EV shares, plus charging, nuclear output, temperature and region."""
+    p = fill_by_trend(fill_by_trend(panel(spark, base), "Total_Sales"), "Total_Stocks").withColumn("_key", country_key())
+    charging = ev_charging_interpolate(spark, base).groupBy("country", "year").agg(
+        *(F.max(F.when(F.col("powertrain") == f"Publicly available {s}", F.col("value"))).alias(s) for s in ("fast", "slow"))
+    ).select("country", "year", (F.col("fast") + F.col("slow")).alias("charging"))
+    nuclear = load(spark, base, "nuclear_production").where("product = 'Nuclear'").groupBy(country_key().alias("_key"), "year").agg(F.sum("value").alias("nuclear"))
+    warmth = load(spark, base, "country_temperatures").groupBy(country_key("Country").alias("_key"), F.col("Year").alias("year")).agg(F.max("Annual_Mean").alias("annual_tavg"))
+    regions = load(spark, base, "country_regions").groupBy("country").agg(F.max("region").alias("region"))
+    return (
+        p.join(charging, ["country", "year"], "left").join(nuclear, ["_key", "year"], "left").join(warmth, ["_key", "year"], "left").join(regions, "country", "left")
+        .withColumn("nuclear", F.coalesce("nuclear", F.lit(0.0)))
+        .withColumn("percent_renewable_electricity", F.try_divide("renewables", "electricity"))
+        .select(*COMPLETE_COLUMNS)
+    )
+
+
+def ev_complete_panel(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the gap-filled panel behind the EV models (replaced on every run); return it read back."""
+    path = os.path.join(output_root(spark, out_dir), "ev_complete_panel")
+    write_table(complete_panel(spark, base), path)
+    return spark.read.parquet(path)
+
+
 PANEL_SQL = """
 WITH e AS (SELECT * FROM ev_indicators WHERE country NOT IN ('World', 'Europe', 'EU27', 'Rest of the world')),
 w AS (SELECT country, year,
@@ -413,3 +469,31 @@ def apply_patches(ev: DataFrame, patch: DataFrame) -> DataFrame:
         F.when(take, F.col("_pv")).otherwise(F.col("value")).alias("value"),
         F.coalesce(take, F.lit(False)).alias("patched"),
     )
+
+
+ENERGY_FILL_SQL = """
+WITH e AS (SELECT * FROM energy_balance WHERE balance = 'Net Electricity Production' AND value IS NOT NULL),
+t AS (SELECT country, year, month, value AS total FROM e WHERE product = 'Electricity'),
+r AS (SELECT country, product, sum(value) / nullif(sum(total), 0) AS rate
+      FROM e JOIN t USING (country, year, month) WHERE product <> 'Electricity' GROUP BY 1, 2),
+g AS (SELECT country, product, year, month, rate * total AS estimate FROM r JOIN t USING (country) WHERE rate IS NOT NULL)
+SELECT country, product, year, month, coalesce(e.value, estimate) AS value, e.value IS NULL AS filled
+FROM (SELECT * FROM e WHERE product <> 'Electricity') e FULL JOIN g USING (country, product, year, month)
+"""
+
+COMPLETE_PANEL_SQL = PANEL_SQL + """,
+l AS (SELECT country,
+        regr_slope(ln(Total_Sales), year) FILTER (WHERE Total_Sales > 0) AS b1, regr_intercept(ln(Total_Sales), year) FILTER (WHERE Total_Sales > 0) AS a1,
+        regr_slope(ln(Total_Stocks), year) FILTER (WHERE Total_Stocks > 0) AS b2, regr_intercept(ln(Total_Stocks), year) FILTER (WHERE Total_Stocks > 0) AS a2
+      FROM p GROUP BY 1),
+c AS (SELECT country, year, max(value) FILTER (WHERE powertrain LIKE '%fast') + max(value) FILTER (WHERE powertrain LIKE '%slow') AS charging
+      FROM (""" + CHARGING_INTERPOLATE_SQL + """) charging GROUP BY 1, 2),
+n AS (SELECT lower(regexp_replace(trim(country), '\\s*\\(the\\)$', '')) AS k, year, sum(value) AS nuclear FROM nuclear_production GROUP BY 1, 2),
+t AS (SELECT lower(regexp_replace(trim(Country), '\\s*\\(the\\)$', '')) AS k, Year AS year, max(Annual_Mean) AS annual_tavg FROM country_temperatures GROUP BY 1, 2)
+SELECT p.country, g.region, p.year, coalesce(Total_Sales, round(exp(a1 + b1 * p.year), 3)) AS Total_Sales,
+       coalesce(Total_Stocks, round(exp(a2 + b2 * p.year), 3)) AS Total_Stocks, electricity, renewables,
+       renewables / nullif(electricity, 0) AS percent_renewable_electricity, ratio_renew_nonrenew, coalesce(nuclear, 0) AS nuclear, charging, annual_tavg
+FROM p JOIN l USING (country) LEFT JOIN c ON c.country = p.country AND c.year = p.year
+LEFT JOIN n ON n.k = lower(p.country) AND n.year = p.year LEFT JOIN t ON t.k = lower(p.country) AND t.year = p.year
+LEFT JOIN country_regions g ON g.country = p.country
+"""

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions.columns import bin_ranges, completed_years, round_half_even
-from sparkfolio.functions.text import bigrams, split_list, text_sentiment
+from sparkfolio.functions.text import bigrams, first_pattern, split_list, text_sentiment
 from sparkfolio.operators.geo import centroids, haversine_km
 from sparkfolio.operators.inference import anova_tukey, correlation_test, kaplan_meier
+from sparkfolio.operators.joins import exists_flag
 from sparkfolio.operators.quantiles import quantile_columns
 from sparkfolio.operators.ranking import top_k_with_ties
 from sparkfolio.operators.summary import attach_row, drop_repeats
@@ -175,6 +176,41 @@ def mentor_activation_year_summary(spark: SparkSession, base: str) -> DataFrame:
     return agg.withColumn("share_active", round_half_even(F.col("active") / F.col("total"), 2))
 
 
+# Groups of closure reasons by how the reason starts.
+CLOSURE_GROUPS = {"Volunteer": "Volunteer Issues", "Child": "Child Issues", "Agency": "Agency Issues", "COVID": "COVID", "Successful": "Successful Closure"}
+
+# Kinds of issue by a pattern in the reason; the first that matches counts.
+CLOSURE_ISSUES = {
+    "Feels incompatible": "Incompatibility", "Lost contact": "Lost Contact", "COVID": "COVID", "Unrealistic": "Unrealistic Expectations",
+    "Time constraint": "Time Constraint", "Infraction": "Policy Violation", "Concern with Volunteer": "Child Safety", "Lost interest": "Lost Interest",
+    "Moved": "Moved (Within/Out of Area)", "program": "Program Challenges", "partnership": "Changed Partnership", "Health|Deceased": "Health-related",
+    "Changed|changed": "Environment Change", "Graduated": "Graduated", "Severity": "Adversity",
+}
+
+
+def mentor_closure_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Matches per closure reason, grouped by whose issue it was and by kind of issue."""
+    reason = F.col("Closure_Reason")
+    pairs = load(spark, base, "mentor_calls").select(MATCH_ID, reason).where(reason.isNotNull() & ~reason.startswith("Changing")).distinct()
+    group = first_pattern(reason, {f"^{start}": name for start, name in CLOSURE_GROUPS.items()}, reason)
+    issue = F.when(group.endswith(" Issues") & reason.rlike("^(Volunteer|Child|Agency)"), first_pattern(reason, CLOSURE_ISSUES, reason)).otherwise(group)
+    return pairs.groupBy(group.alias("reason_group"), issue.alias("issue")).agg(F.count("*").alias("matches"))
+
+
+def mentor_home_map(spark: SparkSession, base: str) -> DataFrame:
+    """Block-group outlines with the number of mentors and children who live there."""
+    homes = load(spark, base, "mentor_calls").select(MATCH_ID, F.inline(F.array(
+        F.struct(F.lit("mentor").alias("who"), F.col("Big_Home_Census_Block_Group").alias("GEOID20")),
+        F.struct(F.lit("child").alias("who"), F.col("Little_Mailing_Address_Census_Block_Group").alias("GEOID20")),
+    ))).where(F.col("GEOID20").isNotNull() & F.col(MATCH_ID).isNotNull()).distinct()
+    people = homes.groupBy("GEOID20").agg(F.count_if(F.col("who") == "mentor").alias("mentors"), F.count_if(F.col("who") == "child").alias("children"))
+    outlines = exists_flag(load(spark, base, "block_groups").select("GEOID20", "piece", "seq", "lon", "lat"), people, "GEOID20", "has_match")
+    return outlines.select(
+        "GEOID20", "piece", "seq", "lon", "lat", F.coalesce("mentors", F.lit(0)).alias("mentors"), F.coalesce("children", F.lit(0)).alias("children"),
+        F.when(F.col("has_match"), "yes").otherwise("no").alias("has_match"),
+    )
+
+
 def mentor_age_length_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlation test of mentor age against match length, with a Fisher interval."""
     return correlation_test(matches(spark, base), "Big_Age", "Match_Length")
@@ -566,3 +602,30 @@ b AS (SELECT Match_ID_18Char, Completion_Date, unnest({_bigram_sql('Match_Suppor
       FROM c WHERE Match_Support_Contact_Notes IS NOT NULL)
 SELECT Match_ID_18Char, Completion_Date, bigram, count(*) AS n FROM b GROUP BY 1, 2, 3
 """
+
+
+CLOSURE_REASONS_SQL = """
+WITH p AS (SELECT DISTINCT Match_ID_18Char, Closure_Reason AS r FROM mentor_calls WHERE Closure_Reason NOT LIKE 'Changing%'),
+g AS (SELECT r, CASE WHEN r LIKE 'Volunteer%' THEN 'Volunteer Issues' WHEN r LIKE 'Child%' THEN 'Child Issues'
+        WHEN r LIKE 'Agency%' THEN 'Agency Issues' WHEN r LIKE 'COVID%' THEN 'COVID'
+        WHEN r LIKE 'Successful%' THEN 'Successful Closure' ELSE r END AS reason_group,
+      r LIKE 'Volunteer%' OR r LIKE 'Child%' OR r LIKE 'Agency%' AS by_kind FROM p)
+SELECT reason_group, CASE WHEN NOT by_kind THEN reason_group
+    WHEN r LIKE '%Feels incompatible%' THEN 'Incompatibility' WHEN r LIKE '%Lost contact%' THEN 'Lost Contact'
+    WHEN r LIKE '%COVID%' THEN 'COVID' WHEN r LIKE '%Unrealistic%' THEN 'Unrealistic Expectations'
+    WHEN r LIKE '%Time constraint%' THEN 'Time Constraint' WHEN r LIKE '%Infraction%' THEN 'Policy Violation'
+    WHEN r LIKE '%Concern with Volunteer%' THEN 'Child Safety' WHEN r LIKE '%Lost interest%' THEN 'Lost Interest'
+    WHEN r LIKE '%Moved%' THEN 'Moved (Within/Out of Area)' WHEN r LIKE '%program%' THEN 'Program Challenges'
+    WHEN r LIKE '%partnership%' THEN 'Changed Partnership' WHEN r LIKE '%Health%' OR r LIKE '%Deceased%' THEN 'Health-related'
+    WHEN r LIKE '%Changed%' OR r LIKE '%changed%' THEN 'Environment Change' WHEN r LIKE '%Graduated%' THEN 'Graduated'
+    WHEN r LIKE '%Severity%' THEN 'Adversity' ELSE r END AS issue, count(*) AS matches
+FROM g GROUP BY 1, 2
+"""
+
+HOME_MAP_SQL = """
+SELECT GEOID20, piece, seq, lon, lat, coalesce(mentors, 0) AS mentors, coalesce(children, 0) AS children,
+       CASE WHEN mentors > 0 OR children > 0 THEN 'yes' ELSE 'no' END AS has_match
+FROM block_groups
+LEFT JOIN (SELECT Big_Home_Census_Block_Group AS GEOID20, count(DISTINCT Match_ID_18Char) AS mentors FROM mentor_calls GROUP BY 1) USING (GEOID20)
+LEFT JOIN (SELECT Little_Mailing_Address_Census_Block_Group AS GEOID20, count(DISTINCT Match_ID_18Char) AS children FROM mentor_calls GROUP BY 1) USING (GEOID20)
+"""
