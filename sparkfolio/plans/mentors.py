@@ -116,30 +116,27 @@ def cadence(c: DataFrame) -> DataFrame:
     number of calls that day): a same-day call adds a gap of 0, so only the
     first call of a date has a non-zero gap. The ordered step (previous call
     date) then runs over distinct dates, which the calendar bounds, however
-    many calls a match has.
+    many calls a match has. Activation and length are those of the match's
+    earliest call, for all its calls.
     """
-    act = F.col("Match_Activation_Date")
-    d = F.col("Completion_Date")
-    early_call = F.datediff(d, act) <= 365
-    per_day = c.groupBy(MATCH_ID, d.alias("_d")).agg(
-        F.count("*").alias("_k"), F.count_if(early_call).alias("_k_early"),
-        F.min(act).alias("_act"), F.max("Match_Length").alias("_len"),
+    per_day = c.groupBy(MATCH_ID, F.col("Completion_Date").alias("_d")).agg(
+        F.count("*").alias("_k"), F.min(F.struct(F.col("Match_Activation_Date").alias("act"), F.col("Match_Length").alias("length"))).alias("_call")
     )
     w = Window.partitionBy(MATCH_ID).orderBy("_d")
     whole = Window.partitionBy(MATCH_ID)
-    days = per_day.withColumns(
+    days = per_day.withColumn("_match", F.first("_call").over(w)).withColumns(
         {
-            "_gap": F.coalesce(F.datediff("_d", F.lag("_d").over(w)), F.datediff("_d", "_act")),
-            "_first_early": F.datediff("_d", "_act") <= 365,
+            "_gap": F.coalesce(F.datediff("_d", F.lag("_d").over(w)), F.datediff("_d", F.col("_match.act"))),
+            "_early": F.datediff("_d", F.col("_match.act")) <= 365,
             "_undated": F.max(F.col("_d").isNull().cast("int")).over(whole),
         }
     ).where(F.col("_undated") == 0)
     per = days.groupBy(MATCH_ID).agg(
-        F.sum("_k").alias("total_calls"), F.sum("_k_early").alias("_n_early"),
-        F.sum(F.when(F.col("_first_early"), F.col("_gap")).otherwise(0)).alias("_gap_early"),
-        F.sum(F.when(~F.col("_first_early"), F.col("_gap")).otherwise(0)).alias("_gap_late"),
+        F.sum("_k").alias("total_calls"), F.sum(F.when(F.col("_early"), F.col("_k")).otherwise(0)).alias("_n_early"),
+        F.sum(F.when(F.col("_early"), F.col("_gap")).otherwise(0)).alias("_gap_early"),
+        F.sum(F.when(~F.col("_early"), F.col("_gap")).otherwise(0)).alias("_gap_late"),
         F.sum("_gap").alias("_gap_all"), F.min_by("_gap", "_d").alias("first_call_delay"),
-        F.max("_len").alias("Match_Length"),
+        F.first("_match.length").alias("Match_Length"),
     )
     n_late = F.col("total_calls") - F.col("_n_early")
     early_c = F.when(F.col("_n_early") > 0, F.col("_gap_early") / F.col("_n_early"))
@@ -216,6 +213,10 @@ def mentor_age_length_correlation(spark: SparkSession, base: str) -> DataFrame:
     return correlation_test(matches(spark, base), "Big_Age", "Match_Length")
 
 
+ALIGNMENT_COLUMNS = ["Big_Gender", "Little_Gender", "Big_Race_Ethnicity", "Little_Participant_Race_Ethnicity", "Big_Languages",
+                     "Little_Contact_Languages_Spoken", "Big_Age", "Little_Birthdate", "Match_Activation_Date", "Match_Length"]
+
+
 def alignment_columns(m: DataFrame) -> DataFrame:
     """Same/Different alignment of gender, race and language, and the age-gap band."""
     def gender(c):
@@ -250,8 +251,11 @@ def alignment_columns(m: DataFrame) -> DataFrame:
 
 
 def mentor_alignment_length(spark: SparkSession, base: str) -> DataFrame:
-    """Match length (count, mean, median) by gender, race and language alignment and by age gap."""
-    a = alignment_columns(matches(spark, base))
+    """Match length (count, mean, median) by gender, race and language alignment and by age gap.
+
+    A match whose calls disagree in these columns counts once for each version.
+    """
+    a = alignment_columns(load(spark, base, "mentor_calls").select(MATCH_ID, *ALIGNMENT_COLUMNS).distinct())
     longer = a.select(
         "Match_Length",
         F.inline(F.array(
@@ -517,13 +521,15 @@ FROM m GROUP BY 1
 
 CALL_CADENCE_SQL = _CALLS_SQL + """
 ok AS (SELECT Match_ID_18Char FROM c GROUP BY 1 HAVING count(*) FILTER (WHERE Completion_Date IS NULL) = 0),
-g AS (SELECT c.Match_ID_18Char, c.Completion_Date AS d, c.Match_Activation_Date AS a, c.Match_Length,
+f AS (SELECT DISTINCT ON (Match_ID_18Char) Match_ID_18Char, Match_Activation_Date, Match_Length FROM c JOIN ok USING (Match_ID_18Char)
+      ORDER BY Match_ID_18Char, Completion_Date, Match_Activation_Date, Match_Length),
+g AS (SELECT c.Match_ID_18Char, c.Completion_Date AS d, f.Match_Activation_Date AS a, f.Match_Length,
         coalesce(date_diff('day', lag(c.Completion_Date) OVER (PARTITION BY c.Match_ID_18Char ORDER BY c.Completion_Date),
                            c.Completion_Date),
-                 date_diff('day', c.Match_Activation_Date, c.Completion_Date)) AS gap,
-        date_diff('day', c.Match_Activation_Date, c.Completion_Date) <= 365 AS early,
+                 date_diff('day', f.Match_Activation_Date, c.Completion_Date)) AS gap,
+        date_diff('day', f.Match_Activation_Date, c.Completion_Date) <= 365 AS early,
         row_number() OVER (PARTITION BY c.Match_ID_18Char ORDER BY c.Completion_Date) AS rn
-      FROM c JOIN ok USING (Match_ID_18Char)),
+      FROM c JOIN f USING (Match_ID_18Char)),
 s AS (SELECT Match_ID_18Char,
         round_even(avg(gap) FILTER (WHERE early) * 100, 0) / 100 AS early_cadence,
         round_even(avg(gap) FILTER (WHERE NOT early) * 100, 0) / 100 AS late_cadence,
@@ -629,3 +635,34 @@ FROM block_groups
 LEFT JOIN (SELECT Big_Home_Census_Block_Group AS GEOID20, count(DISTINCT Match_ID_18Char) AS mentors FROM mentor_calls GROUP BY 1) USING (GEOID20)
 LEFT JOIN (SELECT Little_Mailing_Address_Census_Block_Group AS GEOID20, count(DISTINCT Match_ID_18Char) AS children FROM mentor_calls GROUP BY 1) USING (GEOID20)
 """
+
+ALIGNMENT_LENGTH_SQL = """
+WITH m AS (SELECT DISTINCT Match_ID_18Char, Big_Gender, Little_Gender, Big_Race_Ethnicity, Little_Participant_Race_Ethnicity, Big_Languages,
+        Little_Contact_Languages_Spoken, Big_Age, Little_Birthdate, Match_Activation_Date, Match_Length FROM mentor_calls),
+a AS (SELECT *,
+  CASE WHEN (CASE WHEN Big_Gender IN ('Male', 'Female') THEN Big_Gender ELSE 'Gender Diverse' END)
+          = (CASE WHEN Little_Gender IN ('Male', 'Female') THEN Little_Gender ELSE 'Gender Diverse' END)
+       THEN 'Same' ELSE 'Different' END AS gender,
+  CASE WHEN Big_Race_Ethnicity IS NULL OR Little_Participant_Race_Ethnicity IS NULL
+         OR trim(Big_Race_Ethnicity) = 'Prefer not to say' OR trim(Little_Participant_Race_Ethnicity) = 'Prefer not to say'
+       THEN NULL
+       WHEN list_has_any(list_transform(string_split(regexp_replace(Big_Race_Ethnicity, '\\s*;\\s*$', ''), ';'), lambda x: trim(x)),
+                         list_transform(string_split(regexp_replace(Little_Participant_Race_Ethnicity, '\\s*;\\s*$', ''), ';'), lambda x: trim(x)))
+       THEN 'Same' ELSE 'Different' END AS race,
+  CASE WHEN lower(trim(coalesce(Big_Languages, 'English'))) = 'no preference'
+         OR list_has_any(list_transform(string_split(regexp_replace(coalesce(Big_Languages, 'English'), '\\s*;\\s*$', ''), ';'), lambda x: trim(x)),
+                         list_transform(string_split(regexp_replace(coalesce(Little_Contact_Languages_Spoken, 'English'), '\\s*;\\s*$', ''), ';'), lambda x: trim(x)))
+       THEN 'Same' ELSE 'Different' END AS language,
+  Big_Age - CAST(floor(datesub('month', Little_Birthdate, Match_Activation_Date) / 12) AS INTEGER) AS gap
+  FROM m),
+b AS (SELECT *, CASE WHEN gap <= 5 THEN '5 or younger' WHEN gap BETWEEN 6 AND 10 THEN '6-10'
+                     WHEN gap BETWEEN 11 AND 15 THEN '11-15' WHEN gap BETWEEN 16 AND 20 THEN '16-20'
+                     WHEN gap BETWEEN 21 AND 25 THEN '21-25' WHEN gap > 25 THEN '25 or older' END AS age_gap FROM a),
+l AS (SELECT 'gender' AS dimension, gender AS value, Match_Length FROM b
+      UNION ALL SELECT 'race', race, Match_Length FROM b
+      UNION ALL SELECT 'language', language, Match_Length FROM b
+      UNION ALL SELECT 'age_gap', age_gap, Match_Length FROM b)
+SELECT dimension, value, count(*) AS matches, avg(Match_Length) AS mean_length,
+       quantile_cont(Match_Length, 0.5) AS median_length
+FROM l WHERE value IS NOT NULL GROUP BY 1, 2
+"""

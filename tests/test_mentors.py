@@ -7,6 +7,7 @@ from conftest import assert_frames_match, duck
 from sparkfolio.plans import blocks, mentors as mt
 
 ORACLES = [
+    (mt.mentor_alignment_length, mt.ALIGNMENT_LENGTH_SQL, ["dimension", "value"]),
     (mt.mentor_activation_year_summary, mt.ACTIVATION_YEAR_SUMMARY_SQL, ["year"]),
     (mt.mentor_call_cadence, mt.CALL_CADENCE_SQL, ["Match_ID_18Char"]),
     (mt.mentor_interest_vocabulary, mt.INTEREST_VOCABULARY_SQL, ["side", "item"]),
@@ -28,40 +29,6 @@ def test_mentor_queries_match_sql(spark, fn, sql, keys, which, sf01, odd_dir):
     assert_frames_match(got, want, keys, rel=1e-9, abs_=1e-9)
 
 
-def test_alignment_matches_sql(spark, sf01):
-    got = mt.mentor_alignment_length(spark, sf01).toPandas()
-    sql = mt._MATCHES_SQL + """
-    a AS (SELECT *,
-      CASE WHEN (CASE WHEN Big_Gender IN ('Male', 'Female') THEN Big_Gender ELSE 'Gender Diverse' END)
-              = (CASE WHEN Little_Gender IN ('Male', 'Female') THEN Little_Gender ELSE 'Gender Diverse' END)
-           THEN 'Same' ELSE 'Different' END AS gender,
-      CASE WHEN Big_Race_Ethnicity IS NULL OR Little_Participant_Race_Ethnicity IS NULL
-             OR trim(Big_Race_Ethnicity) = 'Prefer not to say' OR trim(Little_Participant_Race_Ethnicity) = 'Prefer not to say'
-           THEN NULL
-           WHEN list_has_any(list_transform(string_split(regexp_replace(Big_Race_Ethnicity, '\\s*;\\s*$', ''), ';'), lambda x: trim(x)),
-                             list_transform(string_split(regexp_replace(Little_Participant_Race_Ethnicity, '\\s*;\\s*$', ''), ';'), lambda x: trim(x)))
-           THEN 'Same' ELSE 'Different' END AS race,
-      CASE WHEN lower(trim(coalesce(Big_Languages, 'English'))) = 'no preference'
-             OR list_has_any(list_transform(string_split(regexp_replace(coalesce(Big_Languages, 'English'), '\\s*;\\s*$', ''), ';'), lambda x: trim(x)),
-                             list_transform(string_split(regexp_replace(coalesce(Little_Contact_Languages_Spoken, 'English'), '\\s*;\\s*$', ''), ';'), lambda x: trim(x)))
-           THEN 'Same' ELSE 'Different' END AS language,
-      Big_Age - CAST(floor(datediff('month', Little_Birthdate, Match_Activation_Date) / 12) AS INTEGER) AS gap
-      FROM m),
-    b AS (SELECT *, CASE WHEN gap <= 5 THEN '5 or younger' WHEN gap BETWEEN 6 AND 10 THEN '6-10'
-                         WHEN gap BETWEEN 11 AND 15 THEN '11-15' WHEN gap BETWEEN 16 AND 20 THEN '16-20'
-                         WHEN gap BETWEEN 21 AND 25 THEN '21-25' WHEN gap > 25 THEN '25 or older' END AS age_gap FROM a),
-    l AS (SELECT 'gender' AS dimension, gender AS value, Match_Length FROM b
-          UNION ALL SELECT 'race', race, Match_Length FROM b
-          UNION ALL SELECT 'language', language, Match_Length FROM b
-          UNION ALL SELECT 'age_gap', age_gap, Match_Length FROM b)
-    SELECT dimension, value, count(*) AS matches, avg(Match_Length) AS mean_length,
-           quantile_cont(Match_Length, 0.5) AS median_length
-    FROM l WHERE value IS NOT NULL GROUP BY 1, 2
-    """
-    want = duck(sql, sf01)
-    assert_frames_match(got, want, ["dimension", "value"])
-
-
 def test_survival_matches_brute_force(spark, sf01):
     got = mt.mentor_match_survival(spark, sf01).toPandas()
     m = duck(mt._MATCHES_SQL + "x AS (SELECT 1) SELECT Program_Type, Match_Length, Stage FROM m", sf01)
