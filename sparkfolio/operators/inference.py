@@ -181,25 +181,19 @@ def kaplan_meier(df: DataFrame, time: str, event: str, group: str, z: float = 1.
 def loess_points(points: DataFrame, x: str, y: str, span: float = 0.75) -> DataFrame:
     """Local quadratic fit with tricube weights at each x of a small point table.
 
-    ``points`` is already aggregated (one row per distinct x, e.g. per height),
-    so the neighbour search is a self-join of that table. Each fitted value
-    solves its 3x3 weighted normal equations in columns (Cramer's rule).
+    ``points`` has one row per distinct x (e.g. per height), as many as the
+    measurement has values, so all of them fit in one array that every point
+    searches for its neighbours. Each fitted value solves its 3x3 weighted
+    normal equations in columns (Cramer's rule).
     """
-    n_tab = points.agg(F.count("*").alias("_n"))
-    p0 = attach_row(points.select(F.col(x).alias("x0"), F.col(y).alias("y0")), n_tab)
-    p1 = points.select(F.col(x).alias("x1"), F.col(y).alias("y1"))
-    # Neighbour candidates: the point table holds one row per distinct x (bounded by
-    # the measurement's range), so this pairing is over distinct x values, not rows.
-    pairs = p0.join(F.broadcast(p1), F.abs(F.col("x1").cast("double") - F.col("x0")) >= 0)
-    pairs = pairs.withColumn("d", F.abs(F.col("x1").cast("double") - F.col("x0")))
-    w_rank = Window.partitionBy("x0").orderBy("d")
-    pairs = pairs.withColumn("_rk", F.rank().over(w_rank)).withColumn(
-        "_q", F.floor(F.lit(span) * F.col("_n"))
-    )
-    near = pairs.where(F.col("_rk") <= F.col("_q"))
-    near = near.withColumn("_dmax", F.max("d").over(Window.partitionBy("x0")))
+    curve = points.agg(F.collect_list(F.struct(F.col(x).cast("double").alias("x1"), F.col(y).alias("y1"))).alias("_curve"))
+    away = lambda p: F.abs(p["x1"] - F.col("x0"))
+    near = attach_row(points.select(F.col(x).alias("x0"), F.col(y).alias("y0")), curve)
+    # The distance of the furthest neighbour; ties with it count too.
+    near = near.withColumn("_dmax", F.get(F.array_sort(F.transform("_curve", away)), F.floor(F.lit(span) * F.size("_curve")).cast("int") - 1))
+    near = near.select("x0", "y0", "_dmax", F.inline(F.filter("_curve", lambda p: away(p) <= F.col("_dmax")))).withColumn("d", F.abs(F.col("x1") - F.col("x0")))
     wgt = F.when(F.col("_dmax") > 0, F.pow(1 - F.pow(F.col("d") / F.col("_dmax"), 3), 3)).otherwise(1.0)
-    u = F.col("x1").cast("double") - F.col("x0")
+    u = F.col("x1") - F.col("x0")
     sums = near.withColumn("w", wgt).withColumn("u", u).groupBy("x0", "y0").agg(
         F.sum("w").alias("s0"), F.sum(F.col("w") * F.col("u")).alias("s1"),
         F.sum(F.col("w") * F.col("u") ** 2).alias("s2"), F.sum(F.col("w") * F.col("u") ** 3).alias("s3"),

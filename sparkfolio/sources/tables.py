@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkfolio.session import output_root
+from sparkfolio.session import load, output_root
 
 
 def write_table(
@@ -30,3 +32,21 @@ def write_and_reload(
     path = os.path.join(output_root(spark, out_dir), name)
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
+
+
+def run_folder(spark: SparkSession, base: str, table: str, name: str, out_dir: str | None = None) -> str:
+    """Folder for what a model job saves, named by the files of its input table: changed input, new folder."""
+    files = load(spark, base, table).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    version = files.agg(F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))).first()[0]
+    return os.path.join(output_root(spark, out_dir), "models", f"{name}-{version}")
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, in any store that Spark reads."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_frames_match, duck
-from sparkfolio.plans import accident_models, accidents, blocks, ev, mentor_models, mentors
+from sparkfolio.operators.explain import permutation_importance, roc_area
+from sparkfolio.plans import accidents, blocks, ev, mentor_models, mentors
+from sparkfolio.sources.tables import is_saved, run_folder
 
 JOBS = [
     (accidents.accident_quarter_trend, accidents.QUARTER_TREND_SQL, ["quarter"]),
@@ -68,4 +70,21 @@ def test_length_forecast_learns_a_planted_signal(spark):
 
 def test_area_under_the_curve_counts_ties_half(spark):
     rows = [("m", 1, 0.9), ("m", 1, 0.5), ("m", 0, 0.5), ("m", 0, 0.1)]
-    assert accident_models.roc_area(spark.createDataFrame(rows, "model string, label int, probability double")).first()["value"] == 3.5 / 4
+    assert roc_area(spark.createDataFrame(rows, "model string, label int, probability double")).first()["auc"] == 3.5 / 4
+
+
+def test_importance_names_the_planted_feature(spark):
+    rows = spark.range(400).select("id", (F.col("id") % 2).cast("int").alias("label"), (F.col("id") % 2).alias("tells"), (F.col("id") % 7).alias("noise"))
+    got = {r.feature: r.importance for r in permutation_importance(rows, lambda df: df.withColumn("probability", F.col("tells").cast("double")), ["tells", "noise"], "id").collect()}
+    assert got["noise"] == 0 and 0.4 < got["tells"] < 0.6
+
+
+def test_saved_runs_follow_their_input(spark, tmp_path):
+    table, out = f"{tmp_path}/accidents.parquet", str(tmp_path / "out")
+    spark.range(3).write.parquet(table)
+    first = run_folder(spark, str(tmp_path), "accidents", "model", out)
+    assert first == run_folder(spark, str(tmp_path), "accidents", "model", out) and not is_saved(spark, first)
+    spark.range(1).write.parquet(first)
+    assert is_saved(spark, first)
+    spark.range(4).write.mode("overwrite").parquet(table)
+    assert run_folder(spark, str(tmp_path), "accidents", "model", out) != first
