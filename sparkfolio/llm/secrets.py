@@ -28,14 +28,18 @@ PATTERNS = {
 VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
 SHORTEST_VALUE = 8
 
-#: Tokens that the tests look at.
+#: Tokens that the tests look at, and the parts between their signs that are long enough to be judged alone.
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+PART = r"[A-Za-z0-9]{20,}"
+SIGN = r"[+/_-]"
+SHORTEST_TOKEN = 20
 #: Encodings from narrow to wide: what a token must match, its alphabet, and the share of
 #: neighbouring characters of unlike kind (digit, lower, upper, other) in random strings.
 ENCODINGS = {
     "hex": (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef", 0.47),
     "HEX": (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF", 0.47),
     "base32": (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.30),
+    "BASE36": (r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 0.40),
     "base36": (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789", 0.40),
     "base64": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 0.64),
 }
@@ -110,6 +114,25 @@ def randomness(token: Column) -> Column:
     return chosen
 
 
+def readings(token: Column) -> Column:
+    """What may be secret in a token found by ``located``: array of (start, end, whole, found).
+
+    First the whole token. A key is often joined to a name or path by signs, so every long part
+    between signs follows. Without long parts the signs may divide a key into groups, as in
+    licence keys, so the groups follow as one string in the token's place.
+    """
+    as_whole = lambda found: F.struct(token["start"].alias("start"), token["end"].alias("end"), F.lit(True).alias("whole"), found.alias("found"))
+    parts = F.transform(located(token["found"], PART, "random"), lambda s: F.struct(
+        (token["start"] + s["start"]).alias("start"), (token["start"] + s["end"]).alias("end"), F.lit(False).alias("whole"), s["found"].alias("found")))
+    whole, groups = as_whole(token["found"]), F.regexp_replace(token["found"], SIGN, "")
+    return (
+        F.when(~token["found"].rlike(SIGN), F.array(whole))
+        .when(token["found"].rlike(PART), F.concat(F.array(whole), parts))
+        .when(F.length(groups) >= SHORTEST_TOKEN, F.array(whole, as_whole(groups)))
+        .otherwise(F.array(whole))
+    )
+
+
 def length_band(length: Column) -> Column:
     """Tokens of like length are judged together: 20 to 27 characters, 28 to 39, and so on by a factor of 1.4."""
     return F.floor(F.log(length / 20.0) / 0.3365).cast("int")
@@ -144,15 +167,20 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     assign = F.filter(pattern_spans(text, "assign"), lambda s: F.length(F.regexp_extract(s["found"], VALUE, 1)) >= SHORTEST_VALUE)
     ranked = lambda spans, kind: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(order[kind]).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind")))
     base = F.concat(ranked(assign, "assign"), *(ranked(pattern_spans(text, k), k) for k in ("access", "hex")))
-    others = F.transform(located(text, TOKEN, "random"), lambda s: F.struct(s["start"].alias("start"), F.lit(order["random"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"), length_band(s["end"] - s["start"]).alias("band"), randomness(s["found"]).alias("p")))
+    judged = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["whole"].alias("whole"), length_band(F.length(s["found"])).alias("band"), randomness(s["found"]).alias("p"))
+    others = F.transform(located(text, TOKEN, "random"), lambda t: F.transform(readings(t), judged))
     rows = docs.select(*kept, base.alias("_base"), others.alias("_tokens"))
     clash = lambda t: F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-    rows = cut_lineage(rows.withColumn("_tokens", F.filter("_tokens", lambda t: t["p"].isNotNull() & ~clash(t))))
-    found = limits(rows.select(F.explode("_tokens").alias("t")).select("t.band", "t.p"))
+    possible = F.transform("_tokens", lambda ways: F.filter(ways, lambda t: t["p"].isNotNull() & ~clash(t)))
+    rows = cut_lineage(rows.withColumn("_tokens", F.filter(possible, lambda ways: F.size(ways) > 0)))
+    found = limits(rows.select(F.explode(F.flatten("_tokens")).alias("t")).select("t.band", "t.p"))
     # One row per length band: at most a few dozen.
     most = [F.lit(x) for r in found.where("most is not null").collect() for x in (r["band"], r["most"])] or [F.lit(-1), F.lit(-1.0)]
     secret = lambda t: t["p"] <= F.coalesce(F.try_element_at(F.create_map(*most), t["band"]), F.lit(-1.0))
-    added = F.transform(F.filter("_tokens", secret), lambda t: F.struct(t["start"].alias("start"), t["rank"].alias("rank"), t["end"].alias("end"), t["kind"].alias("kind")))
+    # A token that is secret as a whole stands for its parts.
+    widest = lambda ways: F.when(F.get(ways, F.lit(0))["whole"], F.slice(ways, 1, 1)).otherwise(ways)
+    secrets = F.flatten(F.transform("_tokens", lambda ways: widest(F.filter(ways, secret))))
+    added = F.transform(secrets, lambda t: F.struct(t["start"].alias("start"), F.lit(order["random"]).alias("rank"), t["end"].alias("end"), F.lit("random").alias("kind")))
     return rows.select(*kept, F.array_sort(F.concat("_base", added)).alias("spans"))
 
 
