@@ -39,6 +39,20 @@ def test_imputation_keeps_observed_values_and_leaves_no_gap(spark, sf01):
         assert row.imputed_cells == sum(old[c] is None for c in mentor_models.IMPUTE_COLUMNS)
 
 
+def test_imputation_grows_full_forests(spark, sf01, monkeypatch):
+    grown = []
+
+    class Recorded(mentor_models.RandomForestClassifier):
+        def fit(self, data):
+            model = super().fit(data)
+            grown.append((model.getNumTrees, self.getMaxDepth(), self.getMaxBins()))
+            return model
+
+    monkeypatch.setattr(mentor_models, "RandomForestClassifier", Recorded)
+    mentor_models.mentor_chained_imputation(spark, sf01, rounds=1)
+    assert grown and set(grown) == {(30, 6, 64)}
+
+
 def test_stream_keeps_rows_exactly_at_the_lateness_bound(spark, scratch_dir):
     newest = datetime.date(2021, 6, 30)
     table = os.path.join(scratch_dir, "forecasts.parquet")
