@@ -69,3 +69,23 @@ def split_flag(key: str | Column, seed: int, train_share: float, salt: str = "sp
 def fold_id(key: str | Column, seed: int, k: int, salt: str = "fold") -> Column:
     """Fold number 0..k-1 from a hash draw."""
     return F.floor(key_uniform(key, seed, salt) * F.lit(k)).cast("int")
+
+
+def stratified_flag(df: DataFrame, stratum: str, key: str, share: float, seed: int, bins: int = 4096, flag: str = "selected") -> DataFrame:
+    """Marks ``share`` of each stratum's rows, rounded to the nearest row, by the smallest hash draws.
+
+    A histogram of the draws tells which bin holds a stratum's border; only the rows of that bin
+    are ranked, so a very large stratum never meets in one task. ``key`` must be unique within a
+    stratum. The choice doesn't depend on how the rows are partitioned.
+    """
+    drawn = df.withColumn("_u", key_uniform(key, seed, "stratum")).withColumn("_bin", F.floor(F.col("_u") * bins))
+    counts = drawn.groupBy(F.col(stratum).alias("_s"), "_bin").agg(F.count("*").alias("_n"))
+    up_to = F.sum("_n").over(Window.partitionBy("_s").orderBy("_bin"))
+    quota = F.round(F.sum("_n").over(Window.partitionBy("_s")) * share)
+    border = counts.select("_s", F.col("_bin").alias("_border"), (quota - up_to + F.col("_n")).alias("_left"), (up_to >= quota).alias("_full")).where("_full")
+    border = border.groupBy("_s").agg(F.min_by(F.struct("_border", "_left"), "_border").alias("_b")).select("_s", "_b.*")
+    marked = drawn.join(border, F.col(stratum).eqNullSafe(F.col("_s")), "left")
+    inside, at = F.col("_bin") < F.col("_border"), F.col("_bin") == F.col("_border")
+    ranked = marked.where(at).withColumn("_rank", F.row_number().over(Window.partitionBy(stratum).orderBy("_u", key)))
+    apart = marked.where(~at).withColumn("_rank", F.lit(0))
+    return apart.unionByName(ranked).withColumn(flag, inside | (at & (F.col("_rank") <= F.col("_left")))).drop("_u", "_bin", "_s", "_border", "_left", "_rank")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,21 @@ def run_folder(spark: SparkSession, base: str, table: str, name: str, out_dir: s
     return os.path.join(output_root(spark, out_dir), "models", f"{name}-{version}")
 
 
-def is_saved(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists, in any store that Spark reads."""
+def new_run(folder: str) -> str:
+    """A folder of its own for one run of a model job, so that runs at the same time don't touch each other's files."""
+    return os.path.join(folder, f"run-{uuid.uuid4().hex}")
+
+
+def publish_run(spark: SparkSession, run: str) -> None:
+    """List a run as finished, once all that it saves is written."""
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(os.path.join(os.path.dirname(run), "finished"))
+
+
+def finished_run(spark: SparkSession, folder: str) -> str | None:
+    """One of the finished runs in a folder (always the same one, unless more are added), or None."""
     try:
-        spark.read.text(path)
+        return spark.read.schema("run string").parquet(os.path.join(folder, "finished")).agg(F.min("run")).first()[0]
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return False
-    return True
+        return None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import assert_frames_match, duck
 from sparkfolio.operators.explain import permutation_importance, roc_area
 from sparkfolio.plans import accidents, blocks, ev, mentor_models, mentors
-from sparkfolio.sources.tables import is_saved, run_folder
+from sparkfolio.sources.tables import finished_run, new_run, publish_run, run_folder
 
 JOBS = [
     (accidents.accident_quarter_trend, accidents.QUARTER_TREND_SQL, ["quarter"]),
@@ -82,9 +82,21 @@ def test_importance_names_the_planted_feature(spark):
 def test_saved_runs_follow_their_input(spark, tmp_path):
     table, out = f"{tmp_path}/accidents.parquet", str(tmp_path / "out")
     spark.range(3).write.parquet(table)
-    first = run_folder(spark, str(tmp_path), "accidents", "model", out)
-    assert first == run_folder(spark, str(tmp_path), "accidents", "model", out) and not is_saved(spark, first)
-    spark.range(1).write.parquet(first)
-    assert is_saved(spark, first)
+    folder = run_folder(spark, str(tmp_path), "accidents", "model", out)
+    assert folder == run_folder(spark, str(tmp_path), "accidents", "model", out)
     spark.range(4).write.mode("overwrite").parquet(table)
-    assert run_folder(spark, str(tmp_path), "accidents", "model", out) != first
+    assert run_folder(spark, str(tmp_path), "accidents", "model", out) != folder
+
+
+def test_runs_at_the_same_time_stay_apart(spark, tmp_path):
+    """A run counts once it is published, and a later one leaves its files alone."""
+    folder = str(tmp_path / "model")
+    first, second = new_run(folder), new_run(folder)
+    spark.range(3).write.parquet(f"{first}/scored")
+    spark.range(5).write.parquet(f"{second}/scored")
+    assert finished_run(spark, folder) is None
+    publish_run(spark, first)
+    assert finished_run(spark, folder) == first
+    read = spark.read.parquet(f"{first}/scored")
+    publish_run(spark, second)
+    assert finished_run(spark, folder) in (first, second) and read.count() == 3
