@@ -1,8 +1,10 @@
+import glob
+
 import numpy as np
 import pytest
 
 from conftest import assert_frames_match, duck
-from sparkfolio.plans import ev
+from sparkfolio.plans import ev, ev_models
 
 ORACLES = [
     (ev.ev_yearly_correlation, ev.YEARLY_CORRELATION_SQL, ["year"]),
@@ -70,3 +72,35 @@ def test_clusters_laws(spark, sf01):
             c = np.array([X[lab == j].mean(0) if (lab == j).any() else c[j] for j in range(3)])
         best = min(best, ((X[:, None] - c[None]) ** 2).sum(-1).min(1).sum())
     assert sse <= 1.05 * best
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_lasso_path_of_adoption(spark, folder, request):
+    """Every step meets the optimality conditions on the rows themselves."""
+    base = request.getfixturevalue(folder)
+    got = ev_models.ev_adoption_lasso_path(spark, base).toPandas()
+    rows = duck(ev.COMPLETE_PANEL_SQL, base).dropna(subset=["Total_Sales", "region", *ev_models.TRAITS])
+    x = {t: rows[t].to_numpy(float) for t in ev_models.TRAITS} | {f"region={r}": (rows.region == r).to_numpy(float) for r in sorted(rows.region.unique())[1:]}
+    x = {k: (v - v.mean()) / v.std() for k, v in x.items()}
+    y = rows.Total_Sales.to_numpy(float)
+    assert len(got) == 100 * len(x) and got.chosen.sum() == len(x)
+    assert got[got.chosen].cv_error.iloc[0] == got.cv_error.min()
+    for step in (1, 2, 40, 100):
+        own = got[got.step == step].set_index("feature")
+        penalty = own.penalty.iloc[0]
+        rest = y - y.mean() - sum(own.coefficient[k] * v for k, v in x.items())
+        for k, v in x.items():
+            slope = (v * rest).mean()
+            assert abs(slope) <= penalty + 1e-6 and (not own.coefficient[k] or abs(slope - penalty * (1 if own.coefficient[k] > 0 else -1)) < 1e-6)
+
+
+def test_driver_model(spark, sf01, scratch_dir):
+    got = ev_models.ev_adoption_driver_model(spark, sf01, scratch_dir).toPandas()
+    train, test = got[got.part == "train"], got[got.part == "test"]
+    sizes = got.groupby("country").part.agg(lambda p: abs((p == "train").sum() - 0.7 * len(p)))
+    assert (sizes < 1).all() and test.leverage.isna().all()
+    run = glob.glob(f"{scratch_dir}/models/ev_adoption_drivers-*/run-*")[0]
+    coefficients, metrics = (spark.read.parquet(f"{run}/{t}").toPandas() for t in ("coefficients", "test_metrics"))
+    assert abs(train.residual.sum()) < 1e-6 and train.leverage.between(0, 1 + 1e-9).all() and abs(train.leverage.sum() - len(coefficients)) < 1e-6
+    rmse = ((test.residual ** 2).mean()) ** 0.5
+    assert abs(metrics.rmse[0] - rmse) < 1e-9 and rmse < ((test.actual - train.actual.mean()) ** 2).mean() ** 0.5
