@@ -39,8 +39,16 @@ def word_pairs(words: Column) -> Column:
     ).otherwise(F.array().cast("array<struct<w1:string,w2:string>>"))
 
 
-def bigrams(text, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """Word pairs joined by one blank, dropping pairs with a stop word or a digit (after pairing)."""
+def replace_words(text, replacements: Mapping[str, str]) -> Column:
+    """Lower-cased text with single blanks, in which whole words and phrases are replaced one after the other."""
+    out = F.regexp_replace(F.lower(_c(text)), r"\s+", " ")
+    for phrase, new in replacements.items():
+        out = F.regexp_replace(out, rf"(?<![\p{{L}}\p{{N}}'])\Q{phrase}\E(?![\p{{L}}\p{{N}}'])", new)
+    return out
+
+
+def bigrams(text, stop_words: Sequence[str] = STOP_WORDS, banned: Sequence[str] = ()) -> Column:
+    """Word pairs joined by one blank, dropping ``banned`` ones and pairs with a stop word or a digit (after pairing)."""
     stops = F.array(*[F.lit(w) for w in stop_words])
 
     def keep(p):
@@ -50,7 +58,8 @@ def bigrams(text, stop_words: Sequence[str] = STOP_WORDS) -> Column:
         )
 
     pairs = F.filter(word_pairs(tokens(text)), keep)
-    return F.transform(pairs, lambda p: F.concat_ws(" ", p["w1"], p["w2"]))
+    joined = F.transform(pairs, lambda p: F.concat_ws(" ", p["w1"], p["w2"]))
+    return F.filter(joined, lambda p: ~p.isin(list(banned))) if banned else joined
 
 
 def sentences(text) -> Column:
@@ -84,6 +93,40 @@ def text_sentiment(text, lexicon: Column | None = None) -> Column:
     )
 
 
+# Words that turn the polarity of what follows, and words that strengthen it.
+NEGATORS = ["not", "no", "never", "none", "without", "cannot"]
+AMPLIFIERS = ["very", "really", "extremely"]
+#: How much an amplifier adds, and how many words before a lexicon word are looked at.
+AMPLIFIED_BY = 0.8
+WORDS_BEFORE = 5
+
+
+def shifted_sentiment(text, lexicon: Column | None = None) -> Column:
+    """Sentiment of a text in which negators and amplifiers change the words after them; null without words.
+
+    Sentences without a lexicon word count less and less, the more there are.
+    """
+    lex = lexicon if lexicon is not None else lexicon_map()
+
+    def word_score(words: Column, word: Column, at: Column) -> Column:
+        before = F.slice(words, F.greatest(at - WORDS_BEFORE, F.lit(0)) + 1, F.least(at, F.lit(WORDS_BEFORE)))
+        negated = F.size(F.filter(before, lambda w: w.isin(NEGATORS) | w.endswith("n't")))
+        amplified = F.size(F.filter(before, lambda w: w.isin(AMPLIFIERS)))
+        polarity = F.try_element_at(lex, word)
+        return F.when(polarity.isNotNull(), polarity * (1 + AMPLIFIED_BY * amplified) * F.when(negated % 2 == 1, -1).otherwise(1))
+
+    def sentence(words: Column) -> Column:
+        scores = F.filter(F.transform(words, lambda w, i: word_score(words, w, i)), lambda s: s.isNotNull())
+        return F.struct((F.aggregate(scores, F.lit(0.0), lambda a, b: a + b) / F.sqrt(F.size(words))).alias("score"), (F.size(scores) > 0).alias("known"))
+
+    spoken = F.filter(F.transform(sentences(text), tokens), lambda words: F.size(words) > 0)
+    sums = F.aggregate(
+        F.transform(spoken, sentence), F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("known"), F.lit(0).alias("other")),
+        lambda a, s: F.struct((a.score + s.score).alias("score"), (a.known + s.known.cast("int")).alias("known"), (a.other + (~s.known).cast("int")).alias("other")),
+        lambda a: a.score / (a.known + F.sqrt(F.log1p(a.other.cast("double")))))
+    return F.when(F.size(spoken) > 0, sums)
+
+
 def split_list(c, sep_regex: str = ";") -> Column:
     """A delimited list: one trailing separator removed, split, items trimmed of white space."""
     body = F.regexp_replace(_c(c), r"\s*;\s*$", "")

@@ -90,6 +90,24 @@ def correlation_test(df: DataFrame, x: str, y: str, z_crit: float = 1.959964) ->
     )
 
 
+def anova_by(df: DataFrame, factor: str, level: str, value: str) -> DataFrame:
+    """Rows and mean per factor and level, with the factor's one-way analysis of variance (f_value, p_value; null if undefined).
+
+    The rows are reduced to one per level first.
+    """
+    per = df.groupBy(factor, level).agg(F.count("*").alias("rows"), F.count(value).alias("_n"), F.avg(value).alias("mean"), F.var_samp(value).alias("_var"))
+    whole = Window.partitionBy(factor)
+    per = per.withColumns({
+        "_total": F.sum("_n").over(whole), "_levels": F.count_if(F.col("_n") > 0).over(whole),
+        "_grand": F.try_divide(F.sum(F.col("_n") * F.col("mean")).over(whole), F.sum("_n").over(whole)),
+    })
+    between = F.sum(F.col("_n") * (F.col("mean") - F.col("_grand")) ** 2).over(whole)
+    within = F.sum(F.coalesce((F.col("_n") - 1) * F.col("_var"), F.lit(0.0))).over(whole)
+    above, below = F.col("_levels") - 1, F.col("_total") - F.col("_levels")
+    per = per.withColumns({"f_value": F.try_divide(F.try_divide(between, above), F.try_divide(within, below)), "_above": above.cast("double"), "_below": below.cast("double")})
+    return per.select(factor, level, "rows", "mean", "f_value", dist.f_p_value(F.col("f_value"), F.col("_above"), F.col("_below")).alias("p_value"))
+
+
 def anova_tukey(df: DataFrame, group: str, value: str, level: float = 0.95) -> DataFrame:
     """One-way ANOVA and Tukey HSD pairs from per-group n, mean and variance.
 
