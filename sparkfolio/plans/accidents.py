@@ -26,7 +26,7 @@ from sparkfolio.operators.summary import (
 )
 from sparkfolio.session import load, output_root
 from sparkfolio.sources import schemas
-from sparkfolio.sources.tables import write_table
+from sparkfolio.sources.tables import CSV_DELIVERY, write_table
 
 ACCIDENT_COLUMNS = [f.name for f in schemas.ACCIDENTS.fields]
 
@@ -107,11 +107,7 @@ def read_accident_csv(spark: SparkSession, path: str) -> DataFrame:
     Inner quotes are doubled, and a quoted text may hold line breaks, so a file is read by one
     task: deliver large years in several files. Empty texts come back as null, like NA.
     """
-    return (
-        spark.read.schema(schemas.ACCIDENTS)
-        .options(header=True, multiLine=True, lineSep="\n", quote='"', escape='"', nullValue="NA", emptyValue="NA", recursiveFileLookup=True)
-        .csv(path)
-    )
+    return spark.read.schema(schemas.ACCIDENTS).options(**CSV_DELIVERY).csv(path)
 
 
 def clean_accidents(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from sparkfolio.functions.columns import bin_ranges, safe_div
 from sparkfolio.functions import distributions as dist
 from sparkfolio.operators.inference import loess_points, one_sample_t, two_proportion_z
+from sparkfolio.operators.quantiles import quantile_columns
 from sparkfolio.operators.summary import attach_row, drop_repeats, linear_fit, pearson
 from sparkfolio.session import load
 from sparkfolio.sources import schemas
 from sparkfolio.session import output_root
-from sparkfolio.sources.tables import write_table
+from sparkfolio.sources.tables import CSV_DELIVERY, read_if_there, write_table
 
 STAT_NAMES = ["ace", "svpt", "1stIn", "1stWon", "2ndWon", "bpSaved", "bpFaced"]
 
@@ -70,6 +71,31 @@ def tennis_match_ingest(spark: SparkSession, base: str, out_dir: str | None = No
     return spark.read.parquet(path).select(*cols)
 
 
+#: File (or folder) names of season deliveries: the season, then a number that grows with each delivery.
+DELIVERY_NAME = r"matches-(\d{4})-(\d+)\.csv"
+
+
+def refresh_seasons(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Load delivered season files from ``folder`` into the match table at ``table`` and return the table.
+
+    Only the newest delivery of a season is read, and it replaces what the table holds of that
+    season, unless that came from a newer one. Season and delivery are taken from the names of the
+    files. Other seasons aren't touched, so deliveries may come in any order and more than once.
+    A delivery without rows changes nothing.
+    """
+    named = lambda part: F.regexp_extract("path", DELIVERY_NAME, part).cast("int")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path", named(1).alias("season"), named(2).alias("delivery")).where("season is not null")
+    stored = read_if_there(spark, table)
+    held = dict(stored.groupBy("season").agg(F.max("delivery")).collect()) if stored else {}
+    newest = files.withColumn("newest", F.max("delivery").over(Window.partitionBy("season"))).where("delivery = newest").collect()
+    paths = [f.path for f in newest if f.delivery >= held.get(f.season, 0)]
+    if paths:
+        rows = spark.read.schema(schemas.TENNIS).options(**CSV_DELIVERY).csv(paths).select("*", F.col("_metadata.file_path").alias("path"))
+        rows = rows.select(*MATCH_COLUMNS, named(2).alias("delivery"), named(1).alias("season"))
+        rows.hint("rebalance", "season").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(table)
+    return spark.read.parquet(table).select("season", *MATCH_COLUMNS)
+
+
 def tennis_player_season_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per player and season: matches, wins and pooled serve statistics over both sides."""
     p = player_rows(matches(spark, base))
@@ -84,6 +110,32 @@ def tennis_player_season_stats(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# Serve and break-point figures of one side, from its columns.
+SERVE_STATISTICS = {
+    "first_serve_won": lambda c: F.try_divide(c("1stWon") * 100.0, c("1stIn")),
+    "second_serve_won": lambda c: F.try_divide(c("2ndWon") * 100.0, c("svpt") - c("1stIn")),
+    "break_points_faced": lambda c: c("bpFaced").cast("double"),
+    "break_points_saved": lambda c: F.try_divide(c("bpSaved") * 100.0, c("bpFaced")),
+}
+
+
+def tennis_serve_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Serve and break-point figures of winners and losers, and how often the player with the higher one wins."""
+    side = lambda prefix: lambda name: F.col(f"{prefix}_{name}")
+    pairs = matches(spark, base).select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("statistic"), figure(side("w")).alias("winner"), figure(side("l")).alias("loser")) for name, figure in SERVE_STATISTICS.items()))))
+    sides = pairs.select("statistic", F.inline(F.array(
+        F.struct(F.lit("Winner").alias("outcome"), F.col("winner").alias("value"), F.col("loser").alias("other")),
+        F.struct(F.lit("Loser").alias("outcome"), F.col("loser").alias("value"), F.col("winner").alias("other")))))
+    keys = ["statistic", "outcome"]
+    counts = sides.groupBy(*keys).agg(F.count("value").alias("players"), F.min("value").alias("minimum"), F.max("value").alias("maximum"), F.count_if(F.col("value") > F.col("other")).alias("higher"))
+    middle = quantile_columns(sides.where("value is not null"), "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=keys).drop("n")
+    every = spark.createDataFrame([(s, o) for s in SERVE_STATISTICS for o in ("Winner", "Loser")], "statistic string, outcome string")
+    found = every.join(counts, keys, "left").join(middle, keys, "left").fillna(0, ["players", "higher"])
+    share = F.try_divide("higher", F.sum("higher").over(Window.partitionBy("statistic")))
+    return found.select(*keys, "players", "minimum", "q1", "median", "q3", "maximum", "higher", share.alias("higher_share"))
+
+
 def _win_pct(wins, losses):
     return F.col(wins) * 100.0 / (F.col(wins) + F.col(losses))
 
@@ -258,3 +310,16 @@ f AS (SELECT corr(ace_rate, height) AS r, regr_slope(ace_rate, height) AS slope,
              regr_intercept(ace_rate, height) AS intercept FROM b WHERE ace_rate IS NOT NULL)
 SELECT height, aces, svpt, ace_rate, r, slope, intercept FROM b, f
 """
+
+SERVE_OUTCOMES_SQL = """
+WITH m AS (SELECT DISTINCT * FROM tennis_matches WHERE score NOT IN ('Walkover', 'W/O') AND NOT contains(score, 'RET')),
+p AS (SELECT unnest([
+    {'statistic': 'first_serve_won', 'w': w_1stWon * 100.0::DOUBLE / nullif(w_1stIn, 0), 'l': l_1stWon * 100.0::DOUBLE / nullif(l_1stIn, 0)},
+    {'statistic': 'second_serve_won', 'w': w_2ndWon * 100.0::DOUBLE / nullif(w_svpt - w_1stIn, 0), 'l': l_2ndWon * 100.0::DOUBLE / nullif(l_svpt - l_1stIn, 0)},
+    {'statistic': 'break_points_faced', 'w': w_bpFaced::DOUBLE, 'l': l_bpFaced::DOUBLE},
+    {'statistic': 'break_points_saved', 'w': w_bpSaved * 100.0::DOUBLE / nullif(w_bpFaced, 0), 'l': l_bpSaved * 100.0::DOUBLE / nullif(l_bpFaced, 0)}], recursive := true) FROM m),
+s AS (SELECT statistic, 'Winner' AS outcome, w AS value, l AS other FROM p UNION ALL SELECT statistic, 'Loser', l, w FROM p),
+a AS (SELECT statistic, outcome, count(value) AS players, min(value) AS minimum, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3, max(value) AS maximum, count(*) FILTER (WHERE value > other) AS higher FROM s GROUP BY 1, 2)
+SELECT *, higher / nullif(sum(higher) OVER (PARTITION BY statistic), 0) AS higher_share FROM a
+"""

@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from sparkfolio.session import load, output_root
 
 
+#: How delivered CSV files are written: headed, inner quotes doubled, NA for missing, texts with line breaks.
+CSV_DELIVERY = {
+    "header": True, "multiLine": True, "lineSep": "\n", "quote": '"', "escape": '"', "nullValue": "NA", "emptyValue": "NA", "recursiveFileLookup": True,
+}
+
+
 def write_table(
     df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet"
 ) -> None:
@@ -52,11 +58,17 @@ def publish_run(spark: SparkSession, run: str) -> None:
     spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(os.path.join(os.path.dirname(run), "finished"))
 
 
-def finished_run(spark: SparkSession, folder: str) -> str | None:
-    """One of the finished runs in a folder (always the same one, unless more are added), or None."""
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A Parquet table in any store that Spark reads, or None if its folder doesn't exist."""
     try:
-        return spark.read.schema("run string").parquet(os.path.join(folder, "finished")).agg(F.min("run")).first()[0]
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def finished_run(spark: SparkSession, folder: str) -> str | None:
+    """One of the finished runs in a folder (always the same one, unless more are added), or None."""
+    runs = read_if_there(spark, os.path.join(folder, "finished"), "run string")
+    return runs.agg(F.min("run")).first()[0] if runs else None

@@ -12,6 +12,7 @@ ORACLES = [
     (tn.tennis_hand_win_share, tn.HAND_WIN_SHARE_SQL, ["year", "surface", "hand"]),
     (tn.tennis_edge_outcomes, tn.EDGE_OUTCOMES_SQL, ["tourney_level", "attribute"]),
     (tn.tennis_ace_rate_by_height, tn.ACE_RATE_BY_HEIGHT_SQL, ["height"]),
+    (tn.tennis_serve_outcomes, tn.SERVE_OUTCOMES_SQL, ["statistic", "outcome"]),
 ]
 
 
