@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import distributions as dist
+from sparkfolio.operators.running import in_ranges, running_totals
 from sparkfolio.operators.summary import attach_row
 
 
@@ -164,28 +165,25 @@ def anova_tukey(df: DataFrame, group: str, value: str, level: float = 0.95) -> D
 def kaplan_meier(df: DataFrame, time: str, event: str, group: str, z: float = 1.959964) -> DataFrame:
     """Kaplan-Meier survival with a log-scale Greenwood band per group.
 
-    Rows are aggregated to (group, distinct time) first; the cumulative
-    products and sums run over those aggregated rows per group.
+    Rows are aggregated to (group, distinct time) first; running totals over
+    those give the numbers at risk and the survival, whatever a group's size.
     """
     per_t = df.groupBy(group, F.col(time).alias("time")).agg(
         F.sum(F.when(F.col(event) == 1, 1).otherwise(0)).cast("long").alias("n_event"),
         F.sum(F.when(F.col(event) == 1, 0).otherwise(1)).cast("long").alias("n_censor"),
     )
-    desc = Window.partitionBy(group).orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    asc = Window.partitionBy(group).orderBy(F.col("time").asc()).rowsBetween(Window.unboundedPreceding, 0)
-    t = per_t.withColumn("n_risk", F.sum(F.col("n_event") + F.col("n_censor")).over(desc).cast("long"))
-    factor = 1 - F.col("n_event") / F.col("n_risk")
-    t = t.withColumns(
-        {
-            "_zero": F.max(F.when(factor <= 0, 1).otherwise(0)).over(asc),
-            "_lnsum": F.sum(F.when(factor > 0, F.ln(factor)).otherwise(0.0)).over(asc),
-            "_gw": F.sum(
-                F.when(F.col("n_risk") > F.col("n_event"),
-                       F.col("n_event") / (F.col("n_risk") * (F.col("n_risk") - F.col("n_event")))).otherwise(0.0)
-            ).over(asc),
-        }
-    )
-    surv = F.when(F.col("_zero") == 1, F.lit(0.0)).otherwise(F.exp("_lnsum"))
+    leaving = F.col("n_event") + F.col("n_censor")
+    whole = per_t.groupBy(F.col(group).alias("_g")).agg(F.sum(leaving).alias("_all"))
+    per_t = in_ranges(per_t.join(whole, F.col(group).eqNullSafe(F.col("_g"))).drop("_g"), ["time"], group)
+    t = running_totals(per_t, {"_left": leaving}, ["time"], group)
+    t = t.withColumn("n_risk", (F.col("_all") - F.col("_left") + leaving).cast("long"))
+    staying = F.col("n_risk") - F.col("n_event")
+    t = running_totals(t, {
+        "_ended": F.when(staying <= 0, 1).otherwise(0),
+        "_lnsum": F.when(staying > 0, F.ln(1 - F.col("n_event") / F.col("n_risk"))).otherwise(0.0),
+        "_gw": F.when(staying > 0, F.col("n_event") / (F.col("n_risk") * staying)).otherwise(0.0),
+    }, ["time"], group)
+    surv = F.when(F.col("_ended") > 0, F.lit(0.0)).otherwise(F.exp("_lnsum"))
     t = t.withColumn("survival", surv)
     band = F.lit(z) * F.sqrt("_gw")
     pos = F.col("survival") > 0
