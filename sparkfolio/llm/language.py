@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ SMOOTHING = 0.1
 #: Held-out documents: crc32 of doc_id modulo FOLDS is 0.
 FOLDS = 5
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Characters scored at a time, which bounds the memory of a task.
 SLICE = 1 << 20
 
