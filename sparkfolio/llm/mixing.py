@@ -90,17 +90,23 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = 0) ->
     others = rows.where("edge is null or part <> edge.part").withColumn("chosen", F.col("edge").isNull() | (F.col("part") < F.col("edge.part")))
     rows = cut_lineage(others.unionByName(at_edge).drop("edge"))
 
-    while True:  # every round takes one more document of each source that is still more than NEAR below its target
+    # The largest documents that fit fill the gap first, so every round at least halves it.
+    largest_first = Window.partitionBy("source").orderBy(F.desc("size"))
+    while True:
         gaps = rows.groupBy("source").agg((F.first("budget") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))).alias("gap"))
-        rows = join_small(rows.drop("gap"), gaps, "source")
-        miss = F.col("gap") - F.col("size")
-        fillers = cut_lineage(
-            rows.where(~F.col("chosen") & (F.col("size") > 0) & (miss >= 0) & (F.col("gap") > NEAR * F.col("target")))
-            .groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "row_key", "copy")).alias("filler")))
-        if fillers.isEmpty():
+        rows = join_small(rows.drop("gap"), gaps, "source").withColumn(
+            "fits", ~F.col("chosen") & (F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (F.col("gap") > NEAR * F.col("target")))
+        by_size = rows.where("fits").groupBy("source", "size").agg(F.count("*").alias("n"), F.first("gap").alias("gap"))
+        larger = F.sum(F.col("n") * F.col("size")).over(largest_first) - F.col("n") * F.col("size")
+        by_size = by_size.withColumn("room", F.floor((F.col("gap") - larger) / F.col("size")))
+        edges = cut_lineage(by_size.groupBy("source").agg(F.max(F.when(F.col("room") < F.col("n"), F.struct("size", "room"))).alias("edge")))
+        if edges.isEmpty():
             break
-        fills = (F.col("row_key") == F.col("filler.row_key")) & (F.col("copy") == F.col("filler.copy"))
-        rows = cut_lineage(join_small(rows, fillers, "source").withColumn("chosen", F.col("chosen") | F.coalesce(fills, F.lit(False))).drop("filler"))
+        rows = join_small(rows, edges, "source")
+        at = F.coalesce(F.col("fits") & (F.col("size") == F.col("edge.size")), F.lit(False))
+        at_edge = rows.where(at).withColumn("chosen", F.row_number().over(ranked) <= F.col("edge.room"))
+        others = rows.where(~at).withColumn("chosen", F.col("chosen") | (F.col("fits") & F.coalesce(F.col("size") > F.col("edge.size"), F.lit(True))))
+        rows = cut_lineage(others.unionByName(at_edge).drop("edge"))
     times = F.col("whole") + F.col("chosen").cast("long")
     return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"), "row_key")
 
