@@ -11,6 +11,7 @@ among them stays below a limit. All work is done by Spark SQL functions.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +53,8 @@ TEXT_CHANGES = 0.125
 MOST_ERRORS = 3.3
 MOST_CHI_SQUARED = 12.0
 KINDS = ("0-9", "a-z", "A-Z", "^0-9a-zA-Z")
+#: Matches of a text that are handled together.
+BLOCK = 64
 #: Share of ordinary tokens allowed among those reported.
 FALSE_SHARE = 0.01
 
@@ -61,20 +64,37 @@ def pattern_spans(text: Column, kind: str) -> Column:
     return located(text, PATTERNS[kind], kind)
 
 
+def in_blocks(items: Column, work: Callable[[Column], Column]) -> Column:
+    """``work`` applied to every run of BLOCK items, as an array: what takes time by the square of an array then stays cheap.
+
+    The array and its runs are elements of arrays themselves, so that each is only worked out once.
+    """
+    runs = lambda whole: F.transform(F.sequence(F.lit(0), F.floor(F.size(whole) / BLOCK).cast("int")), lambda i: F.slice(whole, i * BLOCK + 1, BLOCK))
+    return F.get(F.transform(F.array(items), lambda whole: F.transform(runs(whole), work)), F.lit(0))
+
+
 def located(text: Column, pattern: str, kind: str) -> Column:
-    """All matches of a pattern with their places, from the texts between them and their own lengths."""
+    """All matches of a pattern with their places, from the texts between them and their own lengths.
+
+    Places are counted within blocks of matches first, then the lengths of the blocks before are added.
+    """
     between = F.split(text, pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
-    step = F.zip_with(between, matches, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,kind:string,found:string>>").alias("spans"))
+    steps = F.filter(F.zip_with(between, matches, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match"))), lambda x: x["match"].isNotNull())
+    none = F.array().cast("array<struct<start:int,end:int,kind:string,found:string>>")
 
     def add(state: Column, x: Column) -> Column:
         begin = state["at"] + x["gap"]
         end = begin + F.length(x["match"])
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["match"].alias("found")))).alias("spans"))
 
-    spans = F.aggregate(F.filter(step, lambda x: x["match"].isNotNull()), start, add, lambda s: s["spans"])
-    return F.when(F.size(matches) > 0, spans).otherwise(start["spans"])
+    def moved(state: Column, block: Column) -> Column:
+        spans = F.transform(block["spans"], lambda s: F.struct((s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["kind"].alias("kind"), s["found"].alias("found")))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["blocks"], F.array(spans)).alias("blocks"))
+
+    blocks = in_blocks(steps, lambda block: F.aggregate(block, F.struct(F.lit(0).alias("at"), none.alias("spans")), add))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,kind:string,found:string>>>").alias("blocks"))
+    return F.when(F.size(matches) > 0, F.flatten(F.aggregate(blocks, start, moved, lambda s: s["blocks"]))).otherwise(none)
 
 
 def upper_tail(z: Column) -> Column:
@@ -170,8 +190,15 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     judged = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["whole"].alias("whole"), length_band(F.length(s["found"])).alias("band"), randomness(s["found"]).alias("p"))
     others = F.transform(located(text, TOKEN, "random"), lambda t: F.transform(readings(t), judged))
     rows = docs.select(*kept, base.alias("_base"), others.alias("_tokens"))
-    clash = lambda t: F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-    possible = F.transform("_tokens", lambda ways: F.filter(ways, lambda t: t["p"].isNotNull() & ~clash(t)))
+    overlap = lambda a, b: (b["start"] < a["end"]) & (a["start"] < b["end"])
+
+    def apart(block: Column) -> Column:
+        """Tokens of a block, in order, that overlap none of the patterns' spans; only spans near the block are compared."""
+        reach = F.struct(F.get(F.get(block, F.lit(0)), F.lit(0))["start"].alias("start"), F.get(F.get(block, F.size(block) - 1), F.lit(0))["end"].alias("end"))
+        near = F.array(F.filter("_base", lambda b: overlap(reach, b)))
+        return F.flatten(F.transform(near, lambda spans: F.transform(block, lambda ways: F.filter(ways, lambda t: t["p"].isNotNull() & ~F.exists(spans, lambda b: overlap(t, b))))))
+
+    possible = F.flatten(in_blocks(F.col("_tokens"), apart))
     rows = cut_lineage(rows.withColumn("_tokens", F.filter(possible, lambda ways: F.size(ways) > 0)))
     found = limits(rows.select(F.explode(F.flatten("_tokens")).alias("t")).select("t.band", "t.p"))
     # One row per length band: at most a few dozen.
