@@ -130,10 +130,10 @@ def anova_tukey(df: DataFrame, group: str, value: str, level: float = 0.95) -> D
     ).withColumns(
         {"df_between": (F.col("k") - 1).cast("long"), "df_within": (F.col("_N") - F.col("k")).cast("long")}
     ).withColumn(
-        "f", (F.col("ss_between") / F.col("df_between")) / (F.col("ss_within") / F.col("df_within"))
+        "f", F.try_divide(F.try_divide("ss_between", "df_between"), F.try_divide("ss_within", "df_within"))
     ).withColumn(
         "p_value", dist.f_p_value(F.col("f"), F.col("df_between").cast("double"), F.col("df_within").cast("double"))
-    ).withColumn("mse", F.col("ss_within") / F.col("df_within"))
+    ).withColumn("mse", F.try_divide("ss_within", "df_within"))
     sums = sums.cache()
     anova_row = sums.select(
         F.lit("anova").alias("row_type"), F.lit(None).cast("int").alias("year_a"),
@@ -156,7 +156,7 @@ def anova_tukey(df: DataFrame, group: str, value: str, level: float = 0.95) -> D
         F.lit(None).cast("double").alias("f"), "diff",
         (F.col("diff") - F.col("_q") * F.col("_se")).alias("lower"),
         (F.col("diff") + F.col("_q") * F.col("_se")).alias("upper"),
-        dist.tukey_p_value(F.abs("diff") / F.col("_se"), F.col("k").cast("double"),
+        dist.tukey_p_value(F.try_divide(F.abs("diff"), F.col("_se")), F.col("k").cast("double"),
                            F.col("df_within").cast("double")).alias("p_value"),
     )
     return anova_row.unionByName(pair_rows)

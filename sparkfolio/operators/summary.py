@@ -136,7 +136,8 @@ def kernel_density(
 ) -> DataFrame:
     """Gaussian kernel density per group on an evenly spaced grid.
 
-    Bandwidth 0.9·min(sd, IQR/1.34)·n^(-1/5) (0.9·sd·n^(-1/5) when that is 0).
+    Bandwidth 0.9·min(sd, IQR/1.34)·n^(-1/5) (0.9·sd·n^(-1/5) when that is 0). A group whose
+    values are all equal has no density (null).
     The data are first reduced to (group, distinct value, count), so the grid
     product grows with distinct values, not rows; the sum is exact.
     """
@@ -151,7 +152,7 @@ def kernel_density(
     bw = stats.join(qs, on=keys).withColumn(
         "_h0", 0.9 * F.least(F.col("_sd"), (F.col("_q3") - F.col("_q1")) / 1.34) * F.pow(F.col("_n"), -0.2)
     ).withColumn(
-        "_h", F.when(F.col("_h0") > 0, F.col("_h0")).otherwise(0.9 * F.col("_sd") * F.pow(F.col("_n"), -0.2))
+        "_h", F.when(F.col("_h0") > 0, F.col("_h0")).otherwise(0.9 * F.coalesce("_sd", F.lit(0.0)) * F.pow(F.col("_n"), -0.2))
     )
     grid = bw.select(
         *keys, "_n", "_h",
@@ -165,10 +166,9 @@ def kernel_density(
     )
     distinct_vals = base.groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
     inv_sqrt_2pi = 1.0 / math.sqrt(2.0 * math.pi)
-    z = (F.col("x") - F.col("_v")) / F.col("_h")
+    z = F.try_divide(F.col("x") - F.col("_v"), F.col("_h"))
     dens = grid.join(distinct_vals, on=keys).groupBy(*keys, "grid_index", "x").agg(
-        (F.sum(F.col("_c") * F.exp(-0.5 * z * z)) * F.lit(inv_sqrt_2pi)
-         / F.first("_h") / F.first("_n")).alias("density")
+        F.try_divide(F.sum(F.col("_c") * F.exp(-0.5 * z * z)) * F.lit(inv_sqrt_2pi), F.first("_h") * F.first("_n")).alias("density")
     )
     return dens.select(*keys, F.col("grid_index").cast("int"), "x", "density")
 

@@ -20,7 +20,7 @@ from sparkfolio.functions.columns import round_half_even, safe_div
 from sparkfolio.operators.quantiles import quantile_columns
 from sparkfolio.operators.summary import attach_row, pearson
 from sparkfolio.session import load, output_root
-from sparkfolio.sources.tables import write_table
+from sparkfolio.sources.tables import new_run, publish_run, run_folder, write_table
 
 AGGREGATES = ["World", "Europe", "EU27", "Rest of the world"]
 
@@ -223,10 +223,10 @@ def ev_adoption_split_welch(spark: SparkSession, base: str) -> DataFrame:
         F.avg(F.when(hi, r)).alias("mean_high"), F.avg(F.when(~hi, r)).alias("mean_low"),
         F.var_samp(F.when(hi, r)).alias("_vh"), F.var_samp(F.when(~hi, r)).alias("_vl"),
     )
-    a, b = F.col("_vh") / F.col("n_high"), F.col("_vl") / F.col("n_low")
+    a, b = F.try_divide("_vh", "n_high"), F.try_divide("_vl", "n_low")
     out = m.withColumns(
-        {"t": (F.col("mean_high") - F.col("mean_low")) / F.sqrt(a + b),
-         "df": (a + b) ** 2 / (a ** 2 / (F.col("n_high") - 1) + b ** 2 / (F.col("n_low") - 1))}
+        {"t": F.try_divide(F.col("mean_high") - F.col("mean_low"), F.sqrt(a + b)),
+         "df": F.try_divide((a + b) ** 2, F.try_divide(a ** 2, F.col("n_high") - 1) + F.try_divide(b ** 2, F.col("n_low") - 1))}
     )
     return out.select(
         "threshold", "n_high", "n_low", "mean_high", "mean_low", "t", "df",
@@ -265,8 +265,11 @@ def ev_adoption_ols(spark: SparkSession, base: str) -> DataFrame:
     return table.withColumn("term", F.coalesce(mapping[F.col("term")], F.col("term")))
 
 
-def ev_country_clusters(spark: SparkSession, base: str, k: int = 3, restarts: int = 5, seed: int = 11) -> DataFrame:
-    """Three-cluster k-means of standardised country-years; best of several restarts by cost."""
+def ev_country_clusters(spark: SparkSession, base: str, k: int = 3, restarts: int = 5, seed: int = 11, out_dir: str | None = None) -> DataFrame:
+    """Three-cluster k-means of standardised country-years; best of several restarts by cost.
+
+    A long table of the centroids, and each country's first year in each of its clusters, are written beside.
+    """
     from sparkfolio.operators.models import best_kmeans, standardize
 
     p = panel(spark, base).where(
@@ -277,7 +280,14 @@ def ev_country_clusters(spark: SparkSession, base: str, k: int = 3, restarts: in
              "z_charging": "charging_slow"}
     z = standardize(p, feats)
     assigned = best_kmeans(z, list(feats), k=k, restarts=restarts, seed=seed)
-    return assigned.select("country", "year", F.col("prediction").cast("int").alias("cluster"), *feats)
+    run = new_run(run_folder(spark, base, "ev_indicators", "ev_clusters", out_dir))
+    write_table(assigned.select("country", "year", F.col("prediction").cast("int").alias("cluster"), *feats), f"{run}/rows")
+    rows = spark.read.parquet(f"{run}/rows")
+    centroids = rows.groupBy("cluster").agg(*(F.avg(f).alias(f) for f in feats))
+    write_table(centroids.unpivot("cluster", list(feats), "feature", "value"), f"{run}/centroids")
+    write_table(rows.groupBy("country", "cluster").agg(F.min("year").alias("first_year")), f"{run}/first_years")
+    publish_run(spark, run)
+    return rows
 
 
 def energy_fill_by_rate(spark: SparkSession, base: str) -> DataFrame:

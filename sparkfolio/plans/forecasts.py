@@ -163,14 +163,14 @@ def forecast_vs_observed_welch(spark: SparkSession, base: str) -> DataFrame:
         F.var_samp("observed_temp").alias("vo"), F.sum(F.col("error") ** 2).alias("sse"),
         (F.var_pop("observed_temp") * F.count("*")).alias("sst"),
     )
-    a, b = F.col("vf") / F.col("n"), F.col("vo") / F.col("n")
-    t = (F.col("mean_forecast") - F.col("mean_observed")) / F.sqrt(a + b)
-    df_ = (a + b) ** 2 / (a ** 2 / (F.col("n") - 1) + b ** 2 / (F.col("n") - 1))
+    a, b = F.try_divide("vf", "n"), F.try_divide("vo", "n")
+    t = F.try_divide(F.col("mean_forecast") - F.col("mean_observed"), F.sqrt(a + b))
+    df_ = F.try_divide((a + b) ** 2, F.try_divide(a ** 2 + b ** 2, F.col("n") - 1))
     out = m.withColumn("t", t).withColumn("df", df_)
     return out.select(
         "n", "mean_forecast", "mean_observed", "t", "df",
         dist.t_p_value(F.col("t"), F.col("df")).alias("p_value"),
-        (1 - F.col("sse") / F.col("sst")).alias("r2"),
+        (1 - F.try_divide("sse", "sst")).alias("r2"),
     )
 
 

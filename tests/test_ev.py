@@ -104,3 +104,18 @@ def test_driver_model(spark, sf01, scratch_dir):
     assert abs(train.residual.sum()) < 1e-6 and train.leverage.between(0, 1 + 1e-9).all() and abs(train.leverage.sum() - len(coefficients)) < 1e-6
     rmse = ((test.residual ** 2).mean()) ** 0.5
     assert abs(metrics.rmse[0] - rmse) < 1e-9 and rmse < ((test.actual - train.actual.mean()) ** 2).mean() ** 0.5
+
+
+def test_cluster_tables(spark, sf01, scratch_dir):
+    rows = ev.ev_country_clusters(spark, sf01, out_dir=scratch_dir).toPandas()
+    run = glob.glob(f"{scratch_dir}/models/ev_clusters-*/run-*")[0]
+    centroids, first = (spark.read.parquet(f"{run}/{t}").toPandas() for t in ("centroids", "first_years"))
+    means = rows.groupby("cluster")[["z_total_sales", "z_ratio", "z_electricity", "z_charging"]].mean()
+    assert len(centroids) == 12 and all(abs(means.loc[c, f] - v) < 1e-9 for c, f, v in centroids.itertuples(index=False))
+    assert first.set_index(["country", "cluster"]).first_year.to_dict() == rows.groupby(["country", "cluster"]).year.min().to_dict()
+
+
+def test_partial_dependence_has_a_curve_per_region(spark, sf01):
+    got = ev_models.ev_partial_dependence(spark, sf01, grid_points=3).toPandas()
+    regions = set(spark.read.parquet(f"{sf01}/country_regions.parquet").toPandas().region)
+    assert len(set(got.group) & regions) > 2 and (got.groupby(["feature", "group"]).size() == 3).all() and got.mean_prediction.notna().all()
