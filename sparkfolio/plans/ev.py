@@ -481,6 +481,18 @@ def apply_patches(ev: DataFrame, patch: DataFrame) -> DataFrame:
     )
 
 
+def ev_patch_values(spark: SparkSession, base: str) -> DataFrame:
+    """EV indicators with the values that the patch table corrects or adds."""
+    return apply_patches(load(spark, base, "ev_indicators"), load(spark, base, "ev_patches"))
+
+
+PATCH_VALUES_SQL = """
+SELECT country, year, parameter, powertrain, e.unit,
+       CASE WHEN p.mode = 'overwrite' OR (p.mode = 'fill' AND e.value IS NULL) THEN p.value ELSE e.value END AS value,
+       coalesce(p.mode = 'overwrite' OR (p.mode = 'fill' AND e.value IS NULL), false) AS patched
+FROM ev_indicators e FULL JOIN ev_patches p USING (country, year, parameter, powertrain)
+"""
+
 ENERGY_FILL_SQL = """
 WITH e AS (SELECT * FROM energy_balance WHERE balance = 'Net Electricity Production' AND value IS NOT NULL),
 t AS (SELECT country, year, month, value AS total FROM e WHERE product = 'Electricity'),

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "accidents", "state_population", "forecasts", "tennis_matches", "mentor_calls", "block_groups",
     "loan_applications", "layoffs", "stock_prices", "university_rankings", "ev_indicators",
-    "energy_balance", "nuclear_production", "country_temperatures", "country_regions",
+    "energy_balance", "nuclear_production", "country_temperatures", "country_regions", "ev_patches",
 ]
 
 

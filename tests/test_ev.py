@@ -13,6 +13,7 @@ ORACLES = [
     (ev.ev_stock_backcast, ev.STOCK_BACKCAST_SQL, ["country", "year"]),
     (ev.ev_charging_interpolate, ev.CHARGING_INTERPOLATE_SQL, ["country", "powertrain", "year"]),
     (ev.ev_charging_extrapolate, ev.CHARGING_EXTRAPOLATE_SQL, ["country", "powertrain", "year"]),
+    (ev.ev_patch_values, ev.PATCH_VALUES_SQL, ["country", "year", "parameter", "powertrain", "unit"]),
 ]
 
 
@@ -119,3 +120,26 @@ def test_partial_dependence_has_a_curve_per_region(spark, sf01):
     got = ev_models.ev_partial_dependence(spark, sf01, grid_points=3).toPandas()
     regions = set(spark.read.parquet(f"{sf01}/country_regions.parquet").toPandas().region)
     assert len(set(got.group) & regions) > 2 and (got.groupby(["feature", "group"]).size() == 3).all() and got.mean_prediction.notna().all()
+
+
+def test_patch_rules(spark):
+    # Small made-up indicator rows and patches for the test.
+    cells = spark.createDataFrame(
+        [("A", 2020, "p", "t", "u", 1.0), ("A", 2021, "p", "t", "u", None), ("B", 2020, "p", "t", "u", 3.0)],
+        "country string, year int, parameter string, powertrain string, unit string, value double")
+    patch = spark.createDataFrame(
+        [("A", 2020, "p", "t", 9.0, "fill"), ("A", 2021, "p", "t", 5.0, "fill"), ("B", 2020, "p", "t", 7.0, "overwrite"),
+         ("C", 2020, "p", "t", 4.0, "fill")],
+        "country string, year int, parameter string, powertrain string, value double, mode string")
+    got = {(r.country, r.year): (r.value, r.patched, r.unit) for r in ev.apply_patches(cells, patch).collect()}
+    assert got == {("A", 2020): (1.0, False, "u"), ("A", 2021): (5.0, True, "u"), ("B", 2020): (7.0, True, "u"),
+                   ("C", 2020): (4.0, True, None)}
+
+
+def test_key_patched_twice_fails(spark):
+    cells = spark.createDataFrame([("A", 2020, "p", "t", "u", 1.0)],
+                               "country string, year int, parameter string, powertrain string, unit string, value double")
+    patch = spark.createDataFrame([("A", 2020, "p", "t", 2.0, "fill"), ("A", 2020, "p", "t", 3.0, "overwrite")],
+                                  "country string, year int, parameter string, powertrain string, value double, mode string")
+    with pytest.raises(Exception):
+        ev.apply_patches(cells, patch).collect()
