@@ -7,8 +7,6 @@ p-values come from ``functions.distributions`` applied to the aggregated rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

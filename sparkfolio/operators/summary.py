@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkfolio.operators.quantiles import _keys, exact_quantiles, quantile_columns
+from sparkfolio.operators.quantiles import _keys, quantile_columns
 
 
 def drop_repeats(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:

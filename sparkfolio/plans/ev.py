@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import distributions as dist
-from sparkfolio.functions.columns import round_half_even, safe_div
+from sparkfolio.functions.columns import round_half_even
 from sparkfolio.operators.quantiles import quantile_columns
 from sparkfolio.operators.summary import attach_row, pearson
 from sparkfolio.session import load, output_root
