@@ -32,6 +32,13 @@ def top_k_with_ties(
     return df.withColumn(rank_name, F.rank().over(w).cast("int")).where(F.col(rank_name) <= k)
 
 
-def position(df: DataFrame, order: Sequence[Column], name: str = "order") -> DataFrame:
-    """1-based position over a small (already aggregated) table."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+def top_rows(df: DataFrame, order: str, k: int, rank_name: str = "rank") -> DataFrame:
+    """Rows whose ``order`` value is among the k largest of the whole table, for tables in which very many rows may tie.
+
+    Values are counted first; the rows of the largest are then picked where they are, so that no
+    task gathers the ties. Rank as in ``top_k_with_ties``; rows without a value are left out.
+    """
+    values = df.where(F.col(order).isNotNull()).groupBy(order).agg(F.count("*").alias("_rows"))
+    better = Window.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    best = top_k_with_ties(values, order, k, rank_name="_place").withColumn(rank_name, (F.coalesce(F.sum("_rows").over(better), F.lit(0)) + 1).cast("int"))
+    return df.join(F.broadcast(best.where(F.col(rank_name) <= k).select(order, rank_name)), order)  # k rows at most

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkfolio.functions.columns import map_categories, month_abbrev, safe_div, season
 from sparkfolio.operators.quantiles import approx_quantiles, exact_quantiles
-from sparkfolio.operators.ranking import top_k_with_ties
+from sparkfolio.operators.ranking import top_rows
 from sparkfolio.operators.summary import (
     attach_row, drop_repeats, flag_outliers, histogram_right_closed, iqr_fences, linear_fit, six_number_summary,
 )
@@ -201,7 +201,7 @@ def forecast_outlier_quantile_bins(spark: SparkSession, base: str) -> DataFrame:
 def forecast_largest_errors(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Rows whose |error| is at least the k-th largest (ties kept), with their rank."""
     fc = forecasts(spark, base).withColumn("_abs", F.abs("error"))
-    top = top_k_with_ties(fc, "_abs", k)
+    top = top_rows(fc, "_abs", k)
     return top.select(
         "row_num", "date", "city", "state", "high_or_low", "forecast_hours_before", "observed_temp",
         "forecast_temp", "error", "rank",
