@@ -74,21 +74,16 @@ def ranking_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -
 def ranking_region_scores(spark: SparkSession, base: str) -> DataFrame:
     """Mean, lowest and highest score per region and year with the universities holding the extremes."""
     scored = rankings(spark, base).where(F.col("score").isNotNull())
-    w = Window.partitionBy("year", "region")
-    tagged = scored.select(
-        "year", "region", "university", "score",
-        F.avg("score").over(w).alias("avg_score"), F.min("score").over(w).alias("lowest"),
-        F.max("score").over(w).alias("highest"),
-    )
-    low = tagged.where(F.col("score") == F.col("lowest")).select(
-        "year", "region", "avg_score", "lowest", F.col("university").alias("lowest_university"), "highest"
-    )
-    high = tagged.where(F.col("score") == F.col("highest")).select(
-        F.col("year").alias("_y"), F.col("region").alias("_r"), F.col("university").alias("highest_university")
-    )
+    groups = scored.groupBy("year", "region").agg(
+        F.avg("score").alias("avg_score"), F.min("score").alias("lowest"), F.max("score").alias("highest"))
+
+    def holders(extreme: str) -> DataFrame:
+        rows = scored.select(F.col("year").alias("_y"), F.col("region").alias("_r"), F.col("score").alias(extreme), F.col("university").alias(f"{extreme}_university"))
+        return groups.join(rows, extreme).where((F.col("year") == F.col("_y")) & F.col("region").eqNullSafe(F.col("_r"))).drop("_y", "_r")
+
     # Tied holders of one group pair up; ties are few, so this stays small.
-    cond = (low["year"] == high["_y"]) & low["region"].eqNullSafe(high["_r"])
-    return low.join(high, cond).select(
+    high = holders("highest").select(F.col("year").alias("_y"), F.col("region").alias("_r"), "highest_university")
+    return holders("lowest").join(high, (F.col("year") == F.col("_y")) & F.col("region").eqNullSafe(F.col("_r"))).select(
         "year", "region", "avg_score", "lowest", "lowest_university", "highest", "highest_university"
     )
 
