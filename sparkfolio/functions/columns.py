@@ -111,7 +111,3 @@ def quarter_label(ts) -> Column:
 def completed_years(start, end) -> Column:
     """Whole years from ``start`` to ``end`` (birthday rule)."""
     return F.floor(F.months_between(col(end), col(start)) / F.lit(12)).cast("int")
-
-
-def coalesce_false(c) -> Column:
-    return F.coalesce(col(c), F.lit(False))

@@ -21,15 +21,16 @@ def load(spark: SparkSession, base_dir: str, name: str, schema=None) -> DataFram
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The checkpoint folder named by ``spark.checkpoint.dir``, which all executors must share.
 
-    The folder must be set by whoever builds the session (a cluster names a
-    shared file system path). It is registered with the SparkContext so that
-    ``DataFrame.checkpoint()`` can be used to cut lineage in iterative jobs.
+    It is registered with the SparkContext, so that ``DataFrame.checkpoint()`` can cut lineage in
+    iterative jobs. Where the setting is missing, a local session keeps checkpoints beside its
+    warehouse tables; on a cluster that folder may not be shared, so the job stops.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        # Unset (a local session): keep checkpoints beside the warehouse tables.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
@@ -47,7 +48,3 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     if out_dir:
         return out_dir
     return spark.conf.get("spark.sql.warehouse.dir")
-
-
-def strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
