@@ -3,7 +3,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import functions as F
 
-from sparkfolio.operators.models import LEAST_TASK_ROWS, TASK_ROWS, TermDesign, deal_for_fit, repeated_cv
+from sparkfolio.operators.models import LEAST_TASK_ROWS, TASK_ROWS, TermDesign, best_kmeans, deal_for_fit, repeated_cv
 
 
 def test_rows_of_a_fit_take_as_many_partitions_as_their_number_asks_for(spark):
@@ -24,3 +24,10 @@ def test_cross_validation_prefers_the_setting_that_predicts_better(spark):
     grid = ParamGridBuilder().addGrid(model.regParam, [100.0, 0.001]).build()
     best, means = repeated_cv(model, grid, BinaryClassificationEvaluator(), data, key="id", folds=3, repeats=2)
     assert best == grid[1] and means[0] == 0.5 and means[1] > 0.9
+
+
+def test_clusters_of_a_few_rows_are_found_in_one_partition(spark):
+    rows = spark.range(60).select("id", (F.col("id") % 3 * 10.0).alias("x")).repartition(50)
+    found = best_kmeans(rows, ["x"], k=3, restarts=2)
+    assert found.rdd.getNumPartitions() == 1
+    assert found.groupBy("x").agg(F.countDistinct("prediction").alias("n")).where("n = 1").count() == 3
