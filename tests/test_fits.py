@@ -1,9 +1,15 @@
+import os
+import threading
+
+import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import functions as F
 
 from sparkfolio.operators.models import LEAST_TASK_ROWS, TASK_ROWS, TermDesign, best_kmeans, deal_for_fit, repeated_cv
+from sparkfolio.plans import accident_models
+from sparkfolio.sources.tables import new_run, publish_run, run_folder, write_table
 
 
 def test_rows_of_a_fit_take_as_many_partitions_as_their_number_asks_for(spark):
@@ -31,3 +37,23 @@ def test_clusters_of_a_few_rows_are_found_in_one_partition(spark):
     found = best_kmeans(rows, ["x"], k=3, restarts=2)
     assert found.rdd.getNumPartitions() == 1
     assert found.groupBy("x").agg(F.countDistinct("prediction").alias("n")).where("n = 1").count() == 3
+
+
+@pytest.mark.parametrize("query, rows", [("accident_model_metrics", 4)])
+def test_accident_models_are_fitted_side_by_side(spark, scratch_dir, monkeypatch, query, rows):
+    spark.range(1).write.parquet(os.path.join(scratch_dir, "accidents.parquet"))
+    both_started = threading.Barrier(2, timeout=60)
+
+    def fit(name):
+        def job(spark, base, out_dir):
+            both_started.wait()
+            run = new_run(run_folder(spark, base, "accidents", f"accident_{name}", out_dir))
+            scored = spark.createDataFrame([(name, "a", 0, 0.2, 0), (name, "b", 1, 0.9, 1)], "model string, ID string, label int, probability double, predicted int")
+            write_table(scored, os.path.join(run, "scored"))
+            publish_run(spark, run)
+        return job
+
+    for name in ("logistic", "forest"):
+        monkeypatch.setattr(accident_models, f"accident_severity_{name}", fit(name))
+    found = getattr(accident_models, query)(spark, scratch_dir, out_dir=os.path.join(scratch_dir, "out")).collect()
+    assert len(found) == rows and {r.model for r in found} == {"logistic", "forest"}
