@@ -39,7 +39,7 @@ def test_clusters_of_a_few_rows_are_found_in_one_partition(spark):
     assert found.groupBy("x").agg(F.countDistinct("prediction").alias("n")).where("n = 1").count() == 3
 
 
-@pytest.mark.parametrize("query, rows", [("accident_model_metrics", 4)])
+@pytest.mark.parametrize("query, rows", [("accident_model_metrics", 4), ("accident_model_roc", 6)])
 def test_accident_models_are_fitted_side_by_side(spark, scratch_dir, monkeypatch, query, rows):
     spark.range(1).write.parquet(os.path.join(scratch_dir, "accidents.parquet"))
     both_started = threading.Barrier(2, timeout=60)
