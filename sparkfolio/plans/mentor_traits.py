@@ -90,7 +90,8 @@ def mentor_length_phrases(spark: SparkSession, base: str, least: int = 5) -> Dat
     notes = attach_row(notes, quantile_columns(notes, "Match_Length", {"median": 0.5}).select("median"))
     notes = notes.select(F.coalesce(F.col("Match_Length") < F.col("median"), F.lit(False)).alias("short"), bigrams(replace_words(NOTES, TEMPLATES), banned=STAFF_PHRASES).alias("found"))
     kinds = notes.agg(F.count_if(~F.col("short")).alias("longs"), F.count_if("short").alias("shorts"))
-    counts = notes.select("short", F.explode("found").alias("bigram")).groupBy("bigram").agg(
+    # A plain explode would have Spark look for notes without pairs first, and so pair the words of every note twice.
+    counts = notes.select("short", F.explode_outer("found").alias("bigram")).where("bigram is not null").groupBy("bigram").agg(
         F.count_if(~F.col("short")).alias("long_count"), F.count_if("short").alias("short_count")).where(F.col("long_count") + F.col("short_count") >= least)
     sums = counts.agg(F.sum(F.col("long_count") + 1).alias("long_sum"), F.sum(F.col("short_count") + 1).alias("short_sum"))
     odds = ((F.col("long_count") + 1) / F.col("long_sum")) / ((F.col("short_count") + 1) / F.col("short_sum"))

@@ -90,6 +90,11 @@ def test_length_phrases(spark, base):
         assert got[b][2:] == pytest.approx((x / kinds["long"], y / kinds["short"], math.log((x + 1) / sums["long"] / ((y + 1) / sums["short"]))))
 
 
+def test_words_of_call_notes_are_paired_once(spark, base):
+    plan = mentor_traits.mentor_length_phrases(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert "arrays_zip" in plan and not [line for line in plan.splitlines() if "Filter" in line and "arrays_zip" in line]
+
+
 def test_trait_tests(spark, base):
     got = mentor_traits.mentor_trait_tests(spark, base).toPandas()
     assert set(got.trait) == {"gender", "race", "language", "age_gap", "interest", "cadence", "program", "education", "marital", "employment", "experience"}
