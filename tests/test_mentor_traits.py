@@ -10,7 +10,7 @@ import pytest
 
 from conftest import duck
 from sparkfolio.functions.text import NEGATIVE_WORDS, POSITIVE_WORDS, STOP_WORDS
-from sparkfolio.plans import mentor_traits, mentors
+from sparkfolio.plans import mentor_models, mentor_traits, mentors
 
 
 @pytest.fixture(params=["sf01", "odd_dir"])
@@ -90,8 +90,9 @@ def test_length_phrases(spark, base):
         assert got[b][2:] == pytest.approx((x / kinds["long"], y / kinds["short"], math.log((x + 1) / sums["long"] / ((y + 1) / sums["short"]))))
 
 
-def test_words_of_call_notes_are_paired_once(spark, base):
-    plan = mentor_traits.mentor_length_phrases(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+@pytest.mark.parametrize("job", [mentor_traits.mentor_length_phrases, mentor_models.note_terms])
+def test_words_of_call_notes_are_paired_once(spark, base, job):
+    plan = job(spark, base)._jdf.queryExecution().optimizedPlan().toString()
     assert "arrays_zip" in plan and not [line for line in plan.splitlines() if "Filter" in line and "arrays_zip" in line]
 
 
